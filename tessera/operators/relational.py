@@ -99,3 +99,30 @@ def assign_ids(df: DataFrame, order: list[Column | str], id_col: str = "id",
     if keep_input_order:
         out = out.drop("_input_seq")
     return out
+
+
+def running_totals(df: DataFrame, order: list[Column | str], sum_cols: list[str],
+                   prefix: str = "cum_") -> DataFrame:
+    """Inclusive running sums of ``sum_cols`` along a total order.
+
+    Like ``assign_ids``: range-partition and sort, checkpoint, sum every partition,
+    and add each partition's offset to the running sums inside it.
+    """
+    order_cols = _cols(order)
+    num_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranked = (df.repartitionByRange(num_parts, *order_cols)
+              .sortWithinPartitions(*order_cols)
+              .withColumn("_pos", F.monotonically_increasing_id())
+              .checkpoint(eager=True))
+    part = F.shiftright(F.col("_pos"), _POS_BITS)
+    per_part = ranked.groupBy(part.alias("_part")).agg(
+        *[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.select(
+        "_part", *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
+                   for c in sum_cols])
+    upto = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    return (ranked.withColumn("_part", part)
+            .join(F.broadcast(offsets), "_part")
+            .select(*df.columns,
+                    *[(F.col(f"_o_{c}") + F.sum(c).over(upto)).alias(prefix + c) for c in sum_cols]))
