@@ -44,9 +44,10 @@ def write_lines(df: DataFrame, path: str, line_col: str = "line",
 
 def write_delimited(df: DataFrame, path: str, sep: str, header: bool = False) -> str:
     """Delimited text that the readers in ``tessera.sources.files`` read back exactly:
-    every value quoted, quotes doubled, nulls left empty."""
+    every value quoted, quotes doubled, nulls left empty, white space kept."""
     (df.write.mode("overwrite")
      .option("sep", sep).option("header", str(header).lower())
      .option("quote", '"').option("escape", '"').option("quoteAll", "true")
+     .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
     return path
