@@ -1,33 +1,45 @@
 """Small lookup tables (lexicons) as map columns.
 
-A lexicon is looked up once per token inside array expressions; as a literal map
-it travels with the plan to every task, works in streaming plans, and needs no
-join and regrouping of exploded tokens.  Its size is checked before it is
-collected, so a table that outgrows the bound fails loudly instead of swamping
-the driver.
+A lexicon is looked up once per token inside array expressions; as a constant
+map it travels with the plan to every task, works in streaming plans, and needs
+no join and regrouping of exploded tokens.  The table is gathered once, with a
+bound on its size: a lexicon larger than ``max_entries`` raises instead of
+swamping the driver or slowing every lookup.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_LEXICON_ENTRIES = 500_000
+MAX_LEXICON_ENTRIES = 100_000
 
 
 def lexicon_map(df: DataFrame, key: str, value: Column | str,
                 max_entries: int = MAX_LEXICON_ENTRIES) -> Column:
-    """A literal ``map<key, value>`` column built from a small, unique-keyed table."""
+    """A constant ``map<key, value>`` column built from a small, unique-keyed table.
+
+    The map is shipped as one JSON literal that Spark parses once while planning.
+    """
     value_col = F.col(value) if isinstance(value, str) else value
     pairs = df.select(F.col(key).alias("k"), value_col.alias("v")).where(F.col("k").isNotNull())
-    n = pairs.count()
-    if n > max_entries:
-        raise ValueError(f"lexicon has {n} entries, above the bound of {max_entries}")
-    rows = pairs.collect()
-    if not rows:
-        return F.create_map().cast(
-            f"map<{pairs.schema['k'].dataType.simpleString()},"
-            f"{pairs.schema['v'].dataType.simpleString()}>")
-    keys = F.array(*[F.lit(r["k"]) for r in rows])
-    values = F.array(*[F.lit(r["v"]) for r in rows])
-    return F.map_from_arrays(keys, values)
+    rows = pairs.limit(max_entries + 1).collect()
+    if len(rows) > max_entries:
+        raise ValueError(f"lexicon has more than {max_entries} entries; "
+                         "split it or raise max_entries for this lookup")
+    key_type = pairs.schema["k"].dataType.simpleString()
+    value_type = pairs.schema["v"].dataType.simpleString()
+    payload = json.dumps({str(r["k"]): r["v"] for r in rows}, ensure_ascii=False)
+    return F.from_json(F.lit(payload), f"map<{key_type},{value_type}>")
+
+
+def collect_lexicon(df: DataFrame, key: str, values: list[str],
+                    max_entries: int = MAX_LEXICON_ENTRIES) -> dict:
+    """``{key: (values...)}`` of a small, unique-keyed table, with the size bound checked."""
+    rows = df.select(key, *values).where(F.col(key).isNotNull()).limit(max_entries + 1).collect()
+    if len(rows) > max_entries:
+        raise ValueError(f"lexicon has more than {max_entries} entries; "
+                         "split it or raise max_entries for this lookup")
+    return {r[key]: tuple(r[v] for v in values) for r in rows}

@@ -8,10 +8,11 @@ positive class is genuine.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.lexicon import lexicon_map
+from tessera.functions.lexicon import collect_lexicon
 from tessera.functions.text import ENGLISH_STOP_WORDS, clean_tokens, ngrams
 from tessera.operators.metrics import confusion_counts, hard_prediction_metrics, score_curve_areas
 from tessera.operators.relational import class_balance
@@ -58,11 +59,14 @@ def review_tokens(reviews: DataFrame) -> DataFrame:
             .withColumn("tokens", clean_tokens("review")))
 
 
-def word_lexicon_maps(lexicon: DataFrame) -> tuple[Column, Column]:
-    """Maps token -> tag and token -> lemma, using each token's smallest tag."""
-    first = lexicon.groupBy("token").agg(
-        F.min("tag").alias("tag"), F.min_by("lemma", "tag").alias("lemma"))
-    return lexicon_map(first, "token", "tag"), lexicon_map(first, "token", "lemma")
+def first_tags(lexicon: DataFrame) -> DataFrame:
+    """Each token's smallest tag and that row's lemma."""
+    return lexicon.groupBy("token").agg(F.min("tag").alias("tag"), F.min_by("lemma", "tag").alias("lemma"))
+
+
+def word_class_of(tag: str | None) -> str:
+    """Word class from a tag's first letter; no tag or another letter is a noun."""
+    return WORD_CLASS_BY_TAG_INITIAL.get(tag[:1], "noun") if tag else "noun"
 
 
 def add_lemmas(df: DataFrame, lexicon: DataFrame, tokens: str = "tokens") -> DataFrame:
@@ -70,20 +74,32 @@ def add_lemmas(df: DataFrame, lexicon: DataFrame, tokens: str = "tokens") -> Dat
 
     A token's word class comes from its smallest tag's initial (J adjective,
     N noun, V verb, R adverb, anything else or no tag noun); its lemma is that
-    lexicon row's lemma, or the token itself.
+    lexicon row's lemma, or the token itself.  The lexicon is a small table with
+    a checked size, shipped once to every executor as a hash table; tokens are
+    looked up in Arrow batches inside each task, with no shuffle.
     """
-    tag_of, lemma_of = word_lexicon_maps(lexicon)
-
-    def word_class(t: Column) -> Column:
-        initial = F.substring(F.try_element_at(tag_of, t), 1, 1)
-        expr = F.lit("noun")
-        for letter, name in WORD_CLASS_BY_TAG_INITIAL.items():
-            expr = F.when(initial == letter, F.lit(name)).otherwise(expr)
-        return expr
-
-    return (df.withColumn("word_classes", F.transform(tokens, word_class))
-            .withColumn("lemmas", F.transform(
-                tokens, lambda t: F.coalesce(F.try_element_at(lemma_of, t), t))))
+    table = collect_lexicon(first_tags(lexicon), "token", ["tag", "lemma"])
+    shared = df.sparkSession.sparkContext.broadcast(
+        {tok: (word_class_of(tag), lemma) for tok, (tag, lemma) in table.items()})
+
+    @F.pandas_udf("struct<word_classes: array<string>, lemmas: array<string>>")
+    def lookup(batch: pd.Series) -> pd.DataFrame:
+        known = shared.value
+        classes, lemmas = [], []
+        for toks in batch:
+            if toks is None:
+                classes.append(None)
+                lemmas.append(None)
+                continue
+            found = [known.get(t) for t in toks]
+            classes.append([f[0] if f else "noun" for f in found])
+            lemmas.append([f[1] if f else t for f, t in zip(found, toks)])
+        return pd.DataFrame({"word_classes": classes, "lemmas": lemmas})
+
+    looked = lookup(F.col(tokens))
+    return (df.withColumn("_lex", looked)
+            .withColumn("word_classes", F.col("_lex.word_classes"))
+            .withColumn("lemmas", F.col("_lex.lemmas")).drop("_lex"))
 
 
 def add_bigrams(df: DataFrame, lemmas: str = "lemmas") -> DataFrame:
