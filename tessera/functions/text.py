@@ -42,10 +42,6 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def stop_word_array() -> Column:
-    return F.array(*[F.lit(w) for w in ENGLISH_STOP_WORDS])
-
-
 def strip_non_word(c: Column | str) -> Column:
     """Delete every character that is neither a letter, a number, '_' nor white space."""
     return F.regexp_replace(_as_col(c), NON_WORD_CLASS, "")
@@ -69,10 +65,14 @@ def split_words(c: Column | str) -> Column:
             .otherwise(split_whitespace(stripped)))
 
 
+def is_stop_word(t: Column) -> Column:
+    """Membership in the stop-word list; Spark turns a long IN list into a hash-set test."""
+    return t.isin(*ENGLISH_STOP_WORDS)
+
+
 def remove_stop_words(tokens: Column | str) -> Column:
     """Drop English stop words, keeping order and repeats."""
-    stops = stop_word_array()
-    return F.filter(_as_col(tokens), lambda t: ~F.array_contains(stops, t))
+    return F.filter(_as_col(tokens), lambda t: ~is_stop_word(t))
 
 
 def drop_blank(tokens: Column | str) -> Column:
@@ -87,7 +87,9 @@ def clean_tokens(c: Column | str) -> Column:
     space, drop stop words and blanks.  ``Don't  stop the Café!`` gives
     ``[dont, stop, café]``."""
     pieces = split_whitespace(F.lower(strip_non_word(c)))
-    return drop_blank(remove_stop_words(pieces))
+    # Pieces split at the six white-space characters cannot hold them, so trimming
+    # them is a no-op here and one filter drops blanks and stop words together.
+    return F.filter(pieces, lambda t: (t != "") & ~is_stop_word(t))
 
 
 def word_tokens(c: Column | str) -> Column:
@@ -100,10 +102,9 @@ def topic_terms(c: Column | str, min_length: int = 4) -> Column:
     """Topic-model terms: lower-case, split at white space, keep letters-only pieces
     of at least ``min_length`` characters that are not stop words.  Pieces with
     punctuation, digits or symbols are dropped, not cleaned."""
-    stops = stop_word_array()
     pieces = split_whitespace(F.lower(_as_col(c)))
     return F.filter(pieces, lambda t: (F.length(t) >= min_length)
-                    & t.rlike("^\\p{L}+$") & ~F.array_contains(stops, t))
+                    & t.rlike("^\\p{L}+$") & ~is_stop_word(t))
 
 
 def ngrams(tokens: Column | str, n: int = 2) -> Column:

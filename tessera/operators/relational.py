@@ -126,3 +126,4 @@ def running_totals(df: DataFrame, order: list[Column | str], sum_cols: list[str]
             .join(F.broadcast(offsets), "_part")
             .select(*df.columns,
                     *[(F.col(f"_o_{c}") + F.sum(c).over(upto)).alias(prefix + c) for c in sum_cols]))
+

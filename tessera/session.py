@@ -109,6 +109,14 @@ class IterationCheckpointer:
         self._held = [kept]
         return kept
 
+    def finish(self, df: DataFrame) -> DataFrame:
+        """Reliably checkpoint the final state (unless this round already did), so
+        inputs cached for the rounds can be released without recomputation."""
+        if self._round % self.interval != 0 or not self._held:
+            df = df.checkpoint(eager=True)
+        self.close()
+        return df
+
     def close(self) -> None:
         for old in self._held:
             old.unpersist()
