@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.lexicon import collect_lexicon
-from tessera.functions.text import ENGLISH_STOP_WORDS, clean_tokens, ngrams
+from tessera.functions.duckdb_text import clean_tokens_sql
+from tessera.functions.text import clean_tokens, ngrams
 from tessera.operators.metrics import confusion_counts, hard_prediction_metrics, score_curve_areas
 from tessera.operators.relational import class_balance
 from tessera.operators.sampling import bernoulli_sample, random_split_column, rebalance, shuffle_rows
@@ -219,13 +220,28 @@ INGEST_REVIEWS_SQL = _LABELLED_SQL
 
 # Reference SQL: cleaned review tokens (punctuation removed, lower-cased, split at
 # the six ASCII white-space characters, stop words and blanks dropped).
-CLEAN_REVIEW_TOKENS_SQL = """
-SELECT user_id, prod_id, date,
-  list_filter(
-    string_split_regex(lower(regexp_replace(review, '[^\\p{L}\\p{N}_ \\t\\n\\r\\f\\x0B\\p{Z}]', '', 'g')), '[ \\t\\n\\r\\f\\x0B]'),
-    lambda x: x <> '' AND NOT list_contains(@STOP_WORDS@, x)) AS tokens
-FROM review_text WHERE review IS NOT NULL
-""".replace("@STOP_WORDS@", "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]")
+CLEAN_REVIEW_TOKENS_SQL = (f"SELECT user_id, prod_id, date, {clean_tokens_sql('review')} AS tokens "
+                           "FROM review_text WHERE review IS NOT NULL")
+
+_LEMMA_CTES = f"""
+f AS (SELECT token, min(tag) AS tag, arg_min(lemma, tag) AS lemma FROM word_lexicon GROUP BY token),
+m AS (SELECT map(list(token), list(tag)) AS tags, map(list(token), list(lemma)) AS lemmas FROM f),
+t AS (SELECT user_id, prod_id, date, {clean_tokens_sql('review')} AS tokens FROM review_text
+      WHERE review IS NOT NULL),
+l AS (SELECT user_id, prod_id, date, tokens,
+        list_transform(tokens, lambda x: CASE left(coalesce(m.tags[x], ''), 1) WHEN 'J' THEN 'adjective'
+          WHEN 'N' THEN 'noun' WHEN 'V' THEN 'verb' WHEN 'R' THEN 'adverb' ELSE 'noun' END) AS word_classes,
+        list_transform(tokens, lambda x: coalesce(m.lemmas[x], x)) AS lemmas
+      FROM t, m)
+"""
+
+# Reference SQL: tokens tagged and lemmatized from each token's smallest-tag lexicon row.
+LEMMATIZE_REVIEWS_SQL = "WITH " + _LEMMA_CTES + " SELECT * FROM l"
+
+# Reference SQL: adjacent lemma pairs of every review body.
+REVIEW_BIGRAMS_SQL = ("WITH " + _LEMMA_CTES + " SELECT user_id, prod_id, date, "
+                      "CASE WHEN len(lemmas) < 2 THEN []::VARCHAR[] ELSE list_transform(range(len(lemmas) - 1), "
+                      "lambda i: lemmas[i + 1] || ' ' || lemmas[i + 2]) END AS bigrams FROM l")
 
 # Reference SQL: area under ROC and PR curves of the star rating as a score.
 RATING_SCORE_AUC_SQL = """

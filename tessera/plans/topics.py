@@ -13,6 +13,7 @@ from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.duckdb_text import STOP_WORDS_LIST
 from tessera.functions.text import topic_terms
 from tessera.operators.relational import assign_ids
 from tessera.session import ensure_checkpoint_dir, work_dir
@@ -147,8 +148,7 @@ vocab AS (SELECT (pos - 20)::INTEGER AS term_id, term, n FROM ranked WHERE pos >
 
 
 def _with_stop_words(sql: str) -> str:
-    from tessera.plans.search import _STOP_LIST_SQL
-    return sql.replace("@STOP@", _STOP_LIST_SQL)
+    return sql.replace("@STOP@", STOP_WORDS_LIST)
 
 
 # Reference SQL: corpus-wide counts of topic terms.

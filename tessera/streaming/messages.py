@@ -107,3 +107,26 @@ def message_sentiment_histogram(spark: SparkSession, data_dir: str, topic: str =
     finish(rewrite_folder_each_batch(hist, f"{out}/histogram", f"{out}/_checkpoint"))
     return spark.read.parquet(f"{out}/histogram")
 
+
+
+_VALID_SQL = """
+valid AS (SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp",
+                 decode(key) AS text, ('0x' || hex(value))::BIGINT::INTEGER AS sentiment
+          FROM score_messages WHERE octet_length(value) = 4 AND ('0x' || hex(value))::BIGINT <= 4)
+"""
+
+# Reference SQL: valid score records decoded into message and sentiment.
+DECODE_SCORE_MESSAGES_SQL = ("WITH " + _VALID_SQL + " SELECT topic, \"partition\", \"offset\", \"timestamp\", "
+                             "text, sentiment AS message, sentiment FROM valid")
+
+# Reference SQL: the stored events, with the UTC day of the send time.
+STORE_SENTIMENT_EVENTS_SQL = ("WITH " + _VALID_SQL + " SELECT topic, \"timestamp\"::DATE AS date, \"partition\", "
+                              "\"offset\", \"timestamp\", text, sentiment FROM valid")
+
+# Reference SQL: valid records of the default topic per 30-minute send-time window.
+MESSAGE_SENTIMENT_HISTOGRAM_SQL = (
+    "WITH " + _VALID_SQL + ", w AS (SELECT sentiment, "
+    "to_timestamp(floor(epoch(\"timestamp\") / 1800) * 1800) AS ws FROM valid "
+    "WHERE topic = 'quellball-sentiment') "
+    "SELECT timezone('UTC', ws) AS window_start, timezone('UTC', ws) + INTERVAL 30 MINUTE AS window_end, "
+    "sentiment, count(*) AS n FROM w GROUP BY ws, sentiment")
