@@ -18,6 +18,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.functions.duckdb_text import STOP_WORDS_LIST, WHITESPACE, sentence_scores_sql
 from tessera.functions.text import remove_stop_words, split_words
 from tessera.operators.metrics import accuracy_table, per_class_metrics, weighted_metrics
 from tessera.plans.sentiment import polarity_map, post_score
@@ -271,3 +272,22 @@ FROM airline_tweets WHERE text IS NOT NULL AND airline_sentiment IS NOT NULL GRO
 # Reference SQL: usable tweets (with text) and the classifier's columns.
 INGEST_AIRLINE_TWEETS_SQL = ("SELECT tweet_id, airline_sentiment, text FROM airline_tweets "
                              "WHERE text IS NOT NULL")
+
+# Reference SQL: lower-cased words split at each white-space character with only
+# trailing empty pieces dropped, and the same words without stop words.
+TWEET_TOKENS_SQL = f"""
+WITH t AS (SELECT tweet_id, lower(text) AS lt, regexp_replace(lower(text), '{WHITESPACE}+$', '') AS st
+           FROM airline_tweets WHERE text IS NOT NULL),
+w AS (SELECT tweet_id, CASE WHEN lt = '' THEN [''] WHEN st = '' THEN []::VARCHAR[]
+                            ELSE string_split_regex(st, '{WHITESPACE}') END AS words FROM t)
+SELECT tweet_id, words, list_filter(words, lambda x: NOT list_contains({STOP_WORDS_LIST}, x)) AS filtered FROM w
+"""
+
+# Reference SQL: per-class precision, recall and F1 of the lexicon scorer's classes.
+LEXICON_TWEET_AGREEMENT_SQL = (
+    "WITH pol AS (SELECT map(list(word), list(polarity)) AS m FROM polarity_lexicon), "
+    f"sc AS (SELECT airline_sentiment AS t, list_max({sentence_scores_sql('text', 'pol.m')}) AS score "
+    "FROM airline_tweets, pol WHERE text IS NOT NULL), "
+    "rows AS (SELECT t, CASE WHEN score <= 1 THEN 'negative' WHEN score = 2 THEN 'neutral' ELSE 'positive' END AS p "
+    "FROM sc WHERE score IS NOT NULL), " + _PER_CLASS_SQL +
+    " SELECT class, support, precision, recall, f1 FROM f")
