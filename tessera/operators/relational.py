@@ -127,3 +127,17 @@ def running_totals(df: DataFrame, order: list[Column | str], sum_cols: list[str]
             .select(*df.columns,
                     *[(F.col(f"_o_{c}") + F.sum(c).over(upto)).alias(prefix + c) for c in sum_cols]))
 
+
+
+def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows round-robin over the cluster when they arrive in fewer partitions
+    than it has cores (a small single-file input gives one task), so per-row CPU
+    work such as regular expressions and tokenizing runs everywhere.  Inputs that
+    already come in enough partitions, and streams, are returned as they are.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

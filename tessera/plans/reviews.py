@@ -16,7 +16,7 @@ from tessera.functions.lexicon import collect_lexicon
 from tessera.functions.duckdb_text import clean_tokens_sql
 from tessera.functions.text import clean_tokens, ngrams
 from tessera.operators.metrics import confusion_counts, hard_prediction_metrics, score_curve_areas
-from tessera.operators.relational import class_balance
+from tessera.operators.relational import class_balance, spread_rows
 from tessera.operators.sampling import bernoulli_sample, random_split_column, rebalance, shuffle_rows
 from tessera.session import work_dir
 from tessera.sources.files import read_tsv
@@ -56,7 +56,7 @@ def review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_tokens(reviews: DataFrame) -> DataFrame:
     """Cleaned tokens of every review with a body."""
-    return (reviews.where(F.col("review").isNotNull())
+    return (spread_rows(reviews.where(F.col("review").isNotNull()))
             .withColumn("tokens", clean_tokens("review")))
 
 

@@ -8,6 +8,7 @@ joins against it), so it is never gathered on the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import LDA
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.duckdb_text import STOP_WORDS_LIST
 from tessera.functions.text import topic_terms
-from tessera.operators.relational import assign_ids
+from tessera.operators.relational import assign_ids, spread_rows
 from tessera.session import ensure_checkpoint_dir, work_dir
 from tessera.sources.files import read_documents
 from tessera.sources.sinks import write_lines, write_table
@@ -24,7 +25,7 @@ from tessera.sources.tables import load_table
 
 def book_tokens(books: DataFrame, text: str = "text") -> DataFrame:
     """Topic tokens of every book, in text order."""
-    return books.withColumn("tokens", topic_terms(text))
+    return spread_rows(books).withColumn("tokens", topic_terms(text))
 
 
 def term_counts(tokens: DataFrame) -> DataFrame:
@@ -70,9 +71,14 @@ def fit_topics(vectors: DataFrame, vocab: DataFrame, k: int = 5, max_iter: int =
     """Fit LDA on count vectors; the ``terms_per_topic`` heaviest terms of each topic
     as ``(topic, rank, term, weight)``."""
     ensure_checkpoint_dir(vectors.sparkSession)
+    # The fit reads its input several times; keep the built vectors instead of
+    # rebuilding them on every pass.
+    kept = vectors.persist(StorageLevel.MEMORY_AND_DISK)
     model = LDA(k=k, maxIter=max_iter, seed=seed, optimizer=optimizer,
-                featuresCol="features").fit(vectors)
-    topics = model.describeTopics(terms_per_topic)
+                featuresCol="features").fit(kept)
+    topics = model.describeTopics(terms_per_topic).persist(StorageLevel.MEMORY_AND_DISK)
+    topics.count()
+    kept.unpersist()
     exploded = topics.select(
         F.col("topic").cast("int").alias("topic"),
         F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "tw"))
