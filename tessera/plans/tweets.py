@@ -135,7 +135,7 @@ def classify_tweets_df(tweets: DataFrame, out_dir: str, parallelism: int = 4) ->
     rows, index = labelled_tweets(tweets)
     rows = spark.read.parquet(write_table(rows, f"{out_dir}/rows"))
     dropped = usable_tweets(tweets)[1].count()
-    spark.createDataFrame([(dropped,)], "null_text_tweets bigint").write.mode("overwrite").parquet(
+    spark.createDataFrame([(dropped,)], "null_text_tweets bigint").write.mode("errorifexists").parquet(
         f"{out_dir}/dropped_count")
     model, _ = tune_classifier(rows, parallelism=parallelism)
     report = spark.read.parquet(write_table(metrics_report(predictions(model.bestModel, rows), index),

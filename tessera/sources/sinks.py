@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                mode: str = "overwrite") -> str:
-    """Store a typed result as Parquet; returns the path for reading back."""
+                mode: str = "errorifexists") -> str:
+    """Store a typed result as Parquet; returns the path for reading back.
+
+    An existing folder is an error unless the caller asks for another mode, so a
+    job never replaces data it did not write."""
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -38,14 +41,14 @@ def write_lines(df: DataFrame, path: str, line_col: str = "line",
     out = df
     if order_cols:
         out = out.orderBy(*order_cols)
-    out.select(F.col(line_col).cast("string")).write.mode("overwrite").text(path)
+    out.select(F.col(line_col).cast("string")).write.mode("errorifexists").text(path)
     return path
 
 
 def write_delimited(df: DataFrame, path: str, sep: str, header: bool = False) -> str:
     """Delimited text that the readers in ``tessera.sources.files`` read back exactly:
     every value quoted, quotes doubled, nulls left empty, white space kept."""
-    (df.write.mode("overwrite")
+    (df.write.mode("errorifexists")
      .option("sep", sep).option("header", str(header).lower())
      .option("quote", '"').option("escape", '"').option("quoteAll", "true")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tessera.functions.binary import bytes_to_int32
 from tessera.session import work_dir
-from tessera.streaming.runner import append_to_folder, finish, rewrite_folder_each_batch, stream_table
+from tessera.streaming.runner import (append_to_folder, finish, read_latest_batch,
+                                      rewrite_folder_each_batch, stream_table)
 
 DEFAULT_TOPIC = "quellball-sentiment"
 DEFAULT_WINDOW = "30 minutes"
@@ -105,7 +106,7 @@ def message_sentiment_histogram(spark: SparkSession, data_dir: str, topic: str =
     out = work_dir(spark, "message_sentiment_histogram")
     hist = message_histogram_stream(stream_table(spark, data_dir, "score_messages"), topic)
     finish(rewrite_folder_each_batch(hist, f"{out}/histogram", f"{out}/_checkpoint"))
-    return spark.read.parquet(f"{out}/histogram")
+    return read_latest_batch(spark, f"{out}/histogram")
 
 
 
