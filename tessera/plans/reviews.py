@@ -9,14 +9,15 @@ positive class is genuine.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.lexicon import collect_lexicon
-from tessera.functions.duckdb_text import clean_tokens_sql
+from tessera.functions.duckdb_text import clean_tokens_sql, sentence_scores_sql
 from tessera.functions.text import clean_tokens, ngrams
 from tessera.operators.metrics import confusion_counts, hard_prediction_metrics, score_curve_areas
 from tessera.operators.relational import class_balance, spread_rows
+from tessera.plans.sentiment import polarity_map, post_score
 from tessera.operators.sampling import bernoulli_sample, random_split_column, rebalance, shuffle_rows
 from tessera.session import work_dir
 from tessera.sources.files import read_tsv
@@ -183,6 +184,19 @@ def sample_reviews(spark: SparkSession, data_dir: str, fraction: float = 0.1,
         "user_id", "prod_id", "rating", "label", "date")
 
 
+def review_sentiment_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lexicon sentiment of labelled review bodies by class: for fake (0) and genuine
+    (1) reviews, how many get each score 0..4 and their share of the class's scored
+    reviews.  Reviews without sentences have no score and are left out."""
+    lexicon = polarity_map(load_table(spark, data_dir, "polarity_lexicon"))
+    scored = (spread_rows(review_rows(spark, data_dir))
+              .select("label", post_score("review", lexicon).alias("score"))
+              .where(F.col("score").isNotNull()))
+    counts = scored.groupBy("label", "score").agg(F.count(F.lit(1)).alias("n"))
+    per_label = F.sum("n").over(Window.partitionBy("label"))
+    return counts.withColumn("share", F.col("n") / per_label)
+
+
 def _rated(meta: DataFrame) -> DataFrame:
     return meta.where(F.col("rating").isNotNull() & F.col("label").isin(-1, 1))
 
@@ -279,3 +293,10 @@ SELECT tp, fp, tn, fn,
   END AS hard_pr_auc
 FROM d
 """
+
+# Reference SQL: lexicon score counts and shares of labelled reviews per class.
+REVIEW_SENTIMENT_BY_LABEL_SQL = (
+    "WITH l AS (" + _LABELLED_SQL + "), pol AS (SELECT map(list(word), list(polarity)) AS m FROM polarity_lexicon), "
+    f"s AS (SELECT label, list_max({sentence_scores_sql('review', 'pol.m')}) AS score FROM l, pol), "
+    "c AS (SELECT label, score, count(*) AS n FROM s WHERE score IS NOT NULL GROUP BY label, score) "
+    "SELECT label, score, n, n::DOUBLE / sum(n) OVER (PARTITION BY label) AS share FROM c")
