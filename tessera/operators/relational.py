@@ -80,8 +80,7 @@ def assign_ids(df: DataFrame, order: list[Column | str], id_col: str = "id",
     if keep_input_order:
         data = data.withColumn("_input_seq", F.monotonically_increasing_id())
         order_cols = order_cols + [F.col("_input_seq")]
-    num_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranked = (data.repartitionByRange(num_parts, *order_cols)
+    ranked = (data.repartitionByRange(*order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn("_pos", F.monotonically_increasing_id())
               .checkpoint(eager=True))
@@ -109,8 +108,7 @@ def running_totals(df: DataFrame, order: list[Column | str], sum_cols: list[str]
     and add each partition's offset to the running sums inside it.
     """
     order_cols = _cols(order)
-    num_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranked = (df.repartitionByRange(num_parts, *order_cols)
+    ranked = (df.repartitionByRange(*order_cols)
               .sortWithinPartitions(*order_cols)
               .withColumn("_pos", F.monotonically_increasing_id())
               .checkpoint(eager=True))

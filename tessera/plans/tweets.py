@@ -76,7 +76,7 @@ def classifier_pipeline(num_features: int = 1000, reg_param: float = 0.001) -> t
 
 
 def tune_classifier(rows: DataFrame, folds: int = FOLDS, seed: int = 17,
-                    parallelism: int = 4):
+                    parallelism: int | None = None):
     """Cross-validated grid search on weighted F1; the best setting is refitted on all rows."""
     pipeline, hashing, lr = classifier_pipeline()
     grid = (ParamGridBuilder().addGrid(hashing.numFeatures, NUM_FEATURES_GRID)
@@ -84,7 +84,8 @@ def tune_classifier(rows: DataFrame, folds: int = FOLDS, seed: int = 17,
     evaluator = MulticlassClassificationEvaluator(labelCol="label", predictionCol="prediction",
                                                   metricName="f1")
     cv = CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
-                        numFolds=folds, seed=seed, parallelism=parallelism)
+                        numFolds=folds, seed=seed,
+                        parallelism=parallelism or max(1, min(len(grid), 2 * rows.sparkSession.sparkContext.defaultParallelism)))
     model = cv.fit(rows)
     results = []
     for params, metric in zip(grid, model.avgMetrics):
@@ -128,7 +129,7 @@ def metrics_report(preds: DataFrame, index: DataFrame) -> DataFrame:
     return acc.unionByName(per_rows).unionByName(w_rows)
 
 
-def classify_tweets_df(tweets: DataFrame, out_dir: str, parallelism: int = 4) -> DataFrame:
+def classify_tweets_df(tweets: DataFrame, out_dir: str, parallelism: int | None = None) -> DataFrame:
     """Drop and count tweets without text, tune and fit the classifier, and write
     the metrics report (training rows are also the evaluated rows)."""
     spark = tweets.sparkSession

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -84,6 +85,30 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+ROWS_PER_SHUFFLE_PARTITION = 2_000_000
+
+
+@contextmanager
+def sized_shuffles(spark: SparkSession, rows: int,
+                   rows_per_partition: int = ROWS_PER_SHUFFLE_PARTITION):
+    """Run an iterative job with a shuffle partition count sized to its data.
+
+    Rounds of an iterative job run many small shuffles over cached inputs, which
+    adaptive execution cannot coalesce; a fixed session count (200 by default) would
+    give every round hundreds of near-empty tasks on small data.  The count used is
+    the data's need, at least the cluster's parallelism and at most the session
+    setting; the setting is restored afterwards.
+    """
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    need = -(-max(rows, 1) // rows_per_partition)
+    spark.conf.set(key, str(min(int(before), max(spark.sparkContext.defaultParallelism, need))))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 class IterationCheckpointer:
     """Keeps the state of an iterative job cheap to recompute.
 
