@@ -63,8 +63,7 @@ def labelled_tweets(tweets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Tweets with text and words plus their class index, and the class index table."""
     usable = usable_tweets(tweets)[0].where(F.col("airline_sentiment").isNotNull())
     index = label_index(usable)
-    rows = with_words(usable).join(F.broadcast(index.select("airline_sentiment", "label")),
-                                   "airline_sentiment")
+    rows = with_words(usable).join(index.select("airline_sentiment", "label"), "airline_sentiment")
     return rows, index
 
 
@@ -111,9 +110,9 @@ def metrics_report(preds: DataFrame, index: DataFrame) -> DataFrame:
     """``(metric, class, value)``: accuracy, per-class and weighted precision,
     recall, false-positive rate and F1."""
     names = index.select(F.col("label").alias("l"), "airline_sentiment")
-    named = (preds.join(F.broadcast(names.withColumnRenamed("airline_sentiment", "truth")),
+    named = (preds.join(names.withColumnRenamed("airline_sentiment", "truth"),
                         F.col("label") == F.col("l")).drop("l")
-             .join(F.broadcast(names.withColumnRenamed("airline_sentiment", "predicted")),
+             .join(names.withColumnRenamed("airline_sentiment", "predicted"),
                    F.col("prediction") == F.col("l")).drop("l"))
     per = per_class_metrics(named, F.col("truth"), F.col("predicted"))
     acc = accuracy_table(named, F.col("truth"), F.col("predicted")).select(
