@@ -45,10 +45,12 @@ def write_lines(df: DataFrame, path: str, line_col: str = "line",
     return path
 
 
-def write_delimited(df: DataFrame, path: str, sep: str, header: bool = False) -> str:
+def write_delimited(df: DataFrame, path: str, sep: str, header: bool = False,
+                    null_value: str = "\\N") -> str:
     """Delimited text that the readers in ``tessera.sources.files`` read back exactly:
-    every value quoted, quotes doubled, nulls left empty, white space kept."""
-    (df.write.mode("errorifexists")
+    every value quoted, quotes doubled, nulls written as ``null_value``, empty
+    strings as ``""``, white space kept."""
+    (df.write.mode("errorifexists").option("nullValue", null_value)
      .option("sep", sep).option("header", str(header).lower())
      .option("quote", '"').option("escape", '"').option("quoteAll", "true")
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
