@@ -37,6 +37,11 @@ def join_reviews(meta: DataFrame, text: DataFrame) -> DataFrame:
     return meta.join(text, REVIEW_KEY, "inner")
 
 
+def recode_label(label: str = "label"):
+    """Fake (-1) becomes 0 and genuine (1) stays 1."""
+    return F.when(F.col(label) == -1, F.lit(0)).otherwise(F.col(label)).cast("int")
+
+
 def labelled_reviews(meta: DataFrame, text: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Joined rows with a usable label and body, label recoded (0 fake, 1 genuine),
     and the other joined rows for the quarantine."""
@@ -44,7 +49,7 @@ def labelled_reviews(meta: DataFrame, text: DataFrame) -> tuple[DataFrame, DataF
     valid, bad = split_valid(joined, F.col("label").isin(-1, 1) & F.col("review").isNotNull())
     recoded = valid.select(
         "user_id", "prod_id", "date", "rating",
-        F.when(F.col("label") == -1, F.lit(0)).otherwise(F.lit(1)).cast("int").alias("label"),
+        recode_label("label").alias("label"),
         "review")
     return recoded, bad
 
