@@ -19,7 +19,6 @@ from tessera.operators.metrics import confusion_counts, hard_prediction_metrics,
 from tessera.operators.relational import class_balance, spread_rows
 from tessera.plans.sentiment import polarity_map, post_score
 from tessera.operators.sampling import bernoulli_sample, random_split_column, rebalance, shuffle_rows
-from tessera.session import work_dir
 from tessera.sources.files import read_tsv
 from tessera.sources.sinks import split_valid, write_quarantine, write_table
 from tessera.sources.tables import SCHEMAS, load_table

@@ -1,7 +1,6 @@
 """Text column functions against known cases and Spark ML transformers."""
 
 from pyspark.ml.feature import NGram, StopWordsRemover, Tokenizer
-from pyspark.sql import functions as F
 
 from tessera.functions import binary, text
 from tessera.plans.sentiment import post_score, sentence_scores
