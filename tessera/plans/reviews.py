@@ -201,6 +201,34 @@ def review_sentiment_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("share", F.col("n") / per_label)
 
 
+# Reviewer activity bands: (name, fewest labelled reviews, most labelled reviews).
+ACTIVITY_BANDS = [("1", 1, 1), ("2-3", 2, 3), ("4-10", 4, 10), ("11+", 11, None)]
+
+
+def reviewer_activity(reviews: DataFrame) -> DataFrame:
+    """Fake share of labelled reviews by how many reviews their reviewer wrote.
+
+    Reviews are counted per reviewer first (map-side combined, so a prolific
+    reviewer is one row per task), then reviewers are grouped into activity bands.
+    """
+    per_user = reviews.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("reviews"),
+        F.sum(F.when(F.col("label") == 0, 1).otherwise(0)).cast("bigint").alias("fake"))
+    band = None
+    for name, low, high in ACTIVITY_BANDS:
+        cond = F.col("reviews") >= low if high is None else F.col("reviews").between(low, high)
+        band = F.when(cond, F.lit(name)) if band is None else band.when(cond, F.lit(name))
+    return (per_user.groupBy(band.alias("band"))
+            .agg(F.count(F.lit(1)).alias("reviewers"), F.sum("reviews").alias("reviews"),
+                 F.sum("fake").alias("fake"))
+            .withColumn("fake_share", F.col("fake") / F.col("reviews")))
+
+
+def review_user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reviewers, reviews and fake share per reviewer-activity band."""
+    return reviewer_activity(review_rows(spark, data_dir))
+
+
 def _rated(meta: DataFrame) -> DataFrame:
     return meta.where(F.col("rating").isNotNull() & F.col("label").isin(-1, 1))
 
@@ -304,3 +332,11 @@ REVIEW_SENTIMENT_BY_LABEL_SQL = (
     f"s AS (SELECT label, list_max({sentence_scores_sql('review', 'pol.m')}) AS score FROM l, pol), "
     "c AS (SELECT label, score, count(*) AS n FROM s WHERE score IS NOT NULL GROUP BY label, score) "
     "SELECT label, score, n, n::DOUBLE / sum(n) OVER (PARTITION BY label) AS share FROM c")
+
+# Reference SQL: labelled reviews and fake share by reviewer-activity band.
+REVIEW_USER_ACTIVITY_SQL = (
+    "WITH l AS (" + _LABELLED_SQL + "), u AS (SELECT user_id, count(*) AS reviews, "
+    "sum(CASE WHEN label = 0 THEN 1 ELSE 0 END)::BIGINT AS fake FROM l GROUP BY user_id) "
+    "SELECT CASE WHEN reviews = 1 THEN '1' WHEN reviews <= 3 THEN '2-3' WHEN reviews <= 10 THEN '4-10' "
+    "ELSE '11+' END AS band, count(*) AS reviewers, sum(reviews)::BIGINT AS reviews, sum(fake)::BIGINT AS fake, "
+    "sum(fake)::DOUBLE / sum(reviews) AS fake_share FROM u GROUP BY band")
