@@ -113,9 +113,9 @@ def add_bigrams(df: DataFrame, lemmas: str = "lemmas") -> DataFrame:
 
 
 def rebalance_reviews_df(reviews: DataFrame, ratio: float = 2.0, threshold: float = 0.6,
-                         seed: int = 7) -> DataFrame:
+                         seed: int = 7, keep_ordinal: bool = False) -> DataFrame:
     return rebalance(reviews, "label", REVIEW_KEY, ["rating", "label", "review"],
-                     ratio=ratio, threshold=threshold, seed=seed)
+                     ratio=ratio, threshold=threshold, seed=seed, keep_ordinal=keep_ordinal)
 
 
 def split_reviews_df(reviews: DataFrame, train_fraction: float = 0.7, seed: int = 100) -> DataFrame:
@@ -125,7 +125,7 @@ def split_reviews_df(reviews: DataFrame, train_fraction: float = 0.7, seed: int
 
 def prepare_reviews_df(reviews: DataFrame, lexicon: DataFrame, seed: int = 7) -> DataFrame:
     """Rebalanced, cleaned and lemmatized reviews in random order."""
-    balanced = rebalance_reviews_df(reviews, seed=seed)
+    balanced = rebalance_reviews_df(reviews, seed=seed, keep_ordinal=True)
     prepared = add_lemmas(review_tokens(balanced), lexicon)
     shuffled = shuffle_rows(prepared, REVIEW_KEY, ["rating", "label", "review"], seed=seed)
     return shuffled.select("user_id", "prod_id", "date", "label", "tokens", "lemmas")

@@ -72,3 +72,13 @@ def test_sample_bounds(spark, small_dir):
     assert abs(got - 0.3 * n) <= _bound(0.3, n)
     assert reviews.sample_reviews(spark, small_dir, fraction=0.0).count() == 0
     assert reviews.sample_reviews(spark, small_dir, fraction=1.0).count() == n
+
+
+def test_prepare_keeps_the_rebalanced_rows(spark, small_dir):
+    prepared = reviews.prepare_reviews(spark, small_dir)
+    assert prepared.columns == ["user_id", "prod_id", "date", "label", "tokens", "lemmas"]
+    key = ["user_id", "prod_id", "date", "label"]
+    got = sorted(map(tuple, prepared.select(*key).collect()))
+    want = sorted(map(tuple, reviews.rebalance_reviews(spark, small_dir).select(*key).collect()))
+    assert got == want
+    assert all(len(r.tokens) == len(r.lemmas) for r in prepared.collect())
