@@ -33,3 +33,10 @@ def test_top_k_per_group_keeps_k_best(spark):
     got = top_k_per_group(df, ["g"], [F.col("score").desc(), F.col("movie_id").asc()], 3).collect()
     assert sorted((r.g, r.rank, r.movie_id) for r in got) == [
         ("a", 1, 6), ("a", 2, 13), ("a", 3, 20), ("b", 1, 1)]
+
+
+def test_project_columns_keep_rename_drop(spark):
+    from tessera.operators.relational import project_columns
+    df = spark.createDataFrame([(1, "x", None)], "ORIGIN int, DEST string, _c2 string")
+    out = project_columns(df, drop=["_c2"], rename={"ORIGIN": "origin", "DEST": "dest"})
+    assert out.columns == ["origin", "dest"] and out.first() == (1, "x")

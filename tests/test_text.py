@@ -60,3 +60,8 @@ def test_int32_round_trip(spark):
     assert [r["y"] for r in rows] == [3, 0, -2, 70000]
     odd = spark.createDataFrame([(bytearray(b"\x00\x03"),), (None,)], "b binary")
     assert [r[0] for r in odd.select(binary.bytes_to_int32("b")).collect()] == [None, None]
+
+
+def test_drop_blank_trims_and_drops(spark):
+    df = spark.createDataFrame([([" a", "", "b\t", "\n", "c"],)], "t array<string>")
+    assert df.select(text.drop_blank("t")).first()[0] == ["a", "b", "c"]
