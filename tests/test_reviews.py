@@ -82,3 +82,15 @@ def test_prepare_keeps_the_rebalanced_rows(spark, small_dir):
     want = sorted(map(tuple, reviews.rebalance_reviews(spark, small_dir).select(*key).collect()))
     assert got == want
     assert all(len(r.tokens) == len(r.lemmas) for r in prepared.collect())
+
+
+def test_split_does_not_depend_on_partitioning(spark, small_dir):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        a = sorted(map(tuple, reviews.split_reviews(spark, small_dir).collect()), key=repr)
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        b = sorted(map(tuple, reviews.split_reviews(spark, small_dir).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert a == b
