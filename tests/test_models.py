@@ -62,3 +62,15 @@ def test_tweet_grid_and_predictions(spark, small_dir):
     for r in preds:
         assert sum(r["probability"]) == pytest.approx(1.0, abs=1e-9)
         assert r["prediction"] == max(range(len(r["probability"])), key=lambda i: r["probability"][i])
+
+
+def test_classify_tweets_report_laws(spark, small_dir):
+    import tempfile
+    out = tempfile.mkdtemp(prefix="tessera-tweets-")
+    report = {(r.metric, r["class"]): r.value for r in
+              tweets.classify_tweets_df(tweets.load_table(spark, small_dir, "airline_tweets"),
+                                        out + "/job").collect()}
+    assert all(0 <= v <= 1 for v in report.values())
+    assert report[("weighted_recall", "all")] == pytest.approx(report[("accuracy", "all")])
+    classes = {c for m, c in report if m == "precision"}
+    assert classes and all((m, c) in report for c in classes for m in ("recall", "false_positive_rate", "f1"))
