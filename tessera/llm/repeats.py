@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SENT = "bucket int, ids binary, firsts binary, at binary, keys binary, open boolean"
@@ -39,6 +39,12 @@ def unpack(blob: bytes) -> np.ndarray:
     return np.cumsum(np.ascontiguousarray(planes.reshape(8, n).T).view(np.int64).ravel())
 
 
+def bucket_count(spark: SparkSession) -> int:
+    """Buckets to deal the hashes to: as many as a shuffle has partitions, and enough
+    that a document's hits come back in about as many rows at every size."""
+    return max(256, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def bucket_of(keys: np.ndarray, buckets: int) -> np.ndarray:
     return (((keys >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)).astype(np.int32)
 
@@ -84,7 +90,11 @@ def merged(first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 def found(doc: np.ndarray, first: np.ndarray, last: np.ndarray, open_: bool) -> pa.Table:
     """One row for each document with its runs."""
     order = np.lexsort((first, doc))
-    doc, pairs = doc[order], np.column_stack((first[order], last[order])).astype(np.int32)
+    doc, first, last = doc[order], first[order], last[order]
+    if len(doc):
+        new = np.flatnonzero(np.concatenate(([True], (doc[1:] != doc[:-1]) | (first[1:] != last[:-1] + 1))))
+        doc, first, last = doc[new], first[new], last[np.append(new[1:] - 1, len(doc) - 1)]
+    pairs = np.column_stack((first, last)).astype(np.int32)
     edge = np.flatnonzero(np.concatenate(([True], doc[1:] != doc[:-1]))) if len(doc) else np.zeros(0, int)
     offsets = (np.append(edge, len(doc)) * 8).astype(np.int32)
     runs = pa.Array.from_buffers(pa.binary(), len(edge), [None, pa.py_buffer(offsets), pa.py_buffer(pairs)])

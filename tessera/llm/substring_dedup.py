@@ -43,6 +43,16 @@ def _inside(firsts: np.ndarray, n: int, length: int) -> np.ndarray:
     return np.flatnonzero(np.arange(n) + length <= room)
 
 
+def _route(hashes: rolling.Stretches, length: int) -> np.ndarray:
+    """For every window, its three words of least hash.
+
+    Equal windows agree on them, and neighbouring windows mostly share them, so hits
+    that belong together reach the same bucket and come back as one run.
+    """
+    grams = hashes.windows(3)
+    return grams[rolling.least_in_stretch(grams, length - 2)]
+
+
 def _probe(block: int, buckets: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -50,7 +60,8 @@ def _probe(block: int, buckets: int):
                 at = _inside(firsts, len(hashes), block)
                 if not len(at):
                     continue
-                keys = rolling.Stretches(hashes, rolling.WORD_BASE).windows(block)[at]
+                hashes = rolling.Stretches(hashes, rolling.WORD_BASE)
+                keys, route = hashes.windows(block)[at], _route(hashes, block)[at]
                 in_doc = at - np.repeat(firsts[:-1], np.diff(firsts))[at]
                 # Blocks of the index come first among equal keys, so one stands for all.
                 rank = np.argsort(in_doc % block != 0, kind="stable")
@@ -61,7 +72,7 @@ def _probe(block: int, buckets: int):
                 again[rank[1:][same]] = again[rank[:-1][same]] = True
                 once = np.sort(rank[head])
                 out = repeats.Sender(ids, firsts[:-1], buckets)
-                out.entries(at[once], keys[once].astype(np.uint32), repeats.bucket_of(keys[once], buckets))
+                out.entries(at[once], keys[once].astype(np.uint32), repeats.bucket_of(route[once], buckets))
                 out.runs(at[again], at[again], True)
                 yield out.batch()
     return run
@@ -95,13 +106,14 @@ def _confirm(window: int, buckets: int):
                 at = at[near[at]]
                 if not len(at):
                     continue
-                keys = rolling.Stretches(hashes, rolling.WORD_BASE).windows(window)[at]
+                hashes = rolling.Stretches(hashes, rolling.WORD_BASE)
+                keys, route = hashes.windows(window)[at], _route(hashes, window)[at]
                 doc = np.repeat(ids, np.diff(firsts))[at]
                 order = np.lexsort((at, doc, keys))
                 head = np.concatenate(([True], keys[order][1:] != keys[order][:-1]))
                 once, again = np.sort(order[head]), np.sort(order[~head])
                 out = repeats.Sender(ids, firsts[:-1], buckets)
-                out.entries(at[once], keys[once], repeats.bucket_of(keys[once], buckets))
+                out.entries(at[once], keys[once], repeats.bucket_of(route[once], buckets))
                 out.runs(at[again], at[again], False)
                 yield out.batch()
     return run
@@ -143,7 +155,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     """
     if window % 2:
         raise ValueError("window must be even: a repeat has to hold a block of half its length")
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = repeats.bucket_count(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     known = docs.where("doc_id IS NOT NULL")
     sent = known.mapInArrow(_probe(window // 2, buckets), repeats.SENT)

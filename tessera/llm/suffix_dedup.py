@@ -32,19 +32,6 @@ SAMPLE = np.dtype([("prefix", np.uint64), ("around", np.uint64), ("back", np.uin
 FULL = np.dtype(np.uint64)
 
 
-def least_in_stretch(values: np.ndarray, width: int) -> np.ndarray:
-    """For every start, the place of the least value among the next ``width`` (leftmost of equals)."""
-    n = len(values)
-    ranked = (values >> np.uint64(32) << np.uint64(32)) | np.arange(n, dtype=np.uint64)
-    blocks = np.full(-(-n // width) * width, np.iinfo(np.uint64).max, dtype=np.uint64)
-    blocks[:n] = ranked
-    blocks = blocks.reshape(-1, width)
-    ahead = np.minimum.accumulate(blocks, axis=1).ravel()
-    behind = np.minimum.accumulate(blocks[:, ::-1], axis=1)[:, ::-1].ravel()
-    least = np.minimum(behind[:n - width + 1], ahead[width - 1:n])
-    return (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-
-
 def _slices(batch: pa.RecordBatch):
     ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
     for row, data, starts in rolling.text_slices(batch.column("text"), SLICE_BYTES):
@@ -80,7 +67,7 @@ def _sample(length: int, buckets: int):
                 if not len(at):
                     continue
                 hashes = _stretches(data)
-                place = least_in_stretch(hashes.windows(GRAM), width)[at]
+                place = rolling.least_in_stretch(hashes.windows(GRAM), width)[at]
                 edge = np.flatnonzero(np.concatenate(([True], (place[1:] != place[:-1]) | (at[1:] != at[:-1] + 1))))
                 low, high, place = at[edge], at[np.append(edge[1:], len(at)) - 1], place[edge]
                 keys = np.empty(len(place), dtype=SAMPLE)
@@ -130,9 +117,12 @@ def _induce(length: int, buckets: int):
                 at = _starts(starts, length)
                 at = at[near[at]]
                 if len(at):
-                    keys = _stretches(data).hash(at, at + length)
+                    hashes = _stretches(data)
+                    keys = hashes.hash(at, at + length)
+                    grams = hashes.windows(GRAM)
+                    place = rolling.least_in_stretch(grams, length // 4)[at]
                     once, again = _once(keys)
-                    out.entries(at[once], keys[once], repeats.bucket_of(keys[once], buckets))
+                    out.entries(at[once], keys[once], repeats.bucket_of(grams[place[once]], buckets))
                     out.runs(at[again], at[again], False)
                 if out.rows:
                     yield out.batch()
@@ -175,7 +165,7 @@ def remove_repeated_strings(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     if length < 4 * GRAM or length > 1000:
         raise ValueError(f"length must be from {4 * GRAM} to 1000 bytes")
-    buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = repeats.bucket_count(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     samples = docs.where("doc_id IS NOT NULL").mapInArrow(_sample(length, buckets), repeats.SENT)
     near = repeats.exchange(samples, SAMPLE, _compare_samples)
