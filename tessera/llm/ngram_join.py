@@ -7,8 +7,8 @@
    this method is meant for, and texts that merely share a passage rarely meet.
 3. Hashed bitmaps of the sets bound each pair's overlap from above; what passes is settled
    by intersecting the sorted shingle arrays.
-4. First each set is compared only with the first of its tiles.  Only tiles whose sets are
-   not all connected then are compared pair by pair, so a group of thousands of near-copies
+4. First each set is compared only with one set of each of its tiles, then with a few others
+   while they are not connected.  Only what is still apart then is compared pair by pair, so a group of thousands of near-copies
    costs a few comparisons for each, not one for each pair, yet no link between groups is lost.
 """
 
@@ -30,7 +30,11 @@ SHINGLE = 5
 SIMILARITY = 75  # percent
 TILES = 40
 HASHES = 3
-BITMAP_WORDS = 16  # of 64 bits
+BITMAP_WORDS = 32  # of 64 bits
+BAND = 3.0  # the largest size in a band over the least
+STAR_ROUNDS = 3
+SLICE_BYTES = 1 << 20
+BLOCK = 2000  # sets compared with as many others at a time
 
 FOLD = np.arange(256, dtype=np.uint8)
 FOLD[65:91] += 32
@@ -46,7 +50,7 @@ def shingle_sets(column: pa.Array, length: int = SHINGLE) -> Iterator[tuple[int,
 
     A text with fewer words than a shingle has them all as its one shingle.
     """
-    for row, data, starts in rolling.text_slices(column):
+    for row, data, starts in rolling.text_slices(column, SLICE_BYTES):
         data = FOLD[data]
         at, end, firsts = rolling.words(data, starts)
         hashes = rolling.Stretches(rolling.word_hashes(data, at, end), rolling.WORD_BASE)
@@ -140,6 +144,52 @@ def component_labels(links: DataFrame) -> DataFrame:
             return labels
 
 
+def _open_tiles(places: DataFrame, labels: DataFrame) -> DataFrame:
+    """The places of tiles whose sets are not all connected yet, with each set's component
+    and the most common one of the tile."""
+    labelled = (places.join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
+                .withColumn("component", F.coalesce("component", "doc_id")))
+    split = labelled.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                           F.mode("component").alias("main"), F.count("*").alias("held")).where("low < high")
+    return labelled.join(split.select("tile", "main", "held").checkpoint(), "tile").checkpoint()
+
+
+def _apart_pairs(places: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each tile's sets from different components whose sizes and bitmaps allow a link.
+
+    Sets of the tile's main component are not compared with each other.  A large tile is
+    cut into blocks, each compared with each, so that a task holds few sets at a time.
+    """
+    blocks = F.ceil(F.col("held") / BLOCK).cast("int")
+    every, own = F.explode(F.sequence(F.lit(0), blocks - 1)), F.pmod(F.hash("doc_id"), blocks)
+    rows = ["doc_id", "component", "s.size", "s.bitmap"]
+    left = places.where("component <> main").select("tile", own.alias("i"), every.alias("j"), F.lit(True).alias("left"), *rows)
+    right = places.select("tile", every.alias("i"), own.alias("j"), F.lit(False).alias("left"), *rows)
+    tasks = max(256, int(places.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    def compare(table: pa.Table) -> pa.Table:
+        tile, i, j, side, doc, component, size = (table.column(c).to_numpy() for c in ("tile", "i", "j", "left", "doc_id", "component", "size"))
+        bitmap = table.column("bitmap").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, BITMAP_WORDS)
+        order = np.lexsort((~side, j, i, tile))
+        change = np.flatnonzero((np.diff(tile[order]) != 0) | (np.diff(i[order]) != 0) | (np.diff(j[order]) != 0)) + 1
+        found = [np.zeros((0, 2), dtype=np.int64)]
+        for block in np.split(order, change):
+            ones = block[:np.count_nonzero(side[block])]
+            others = block[len(ones):]
+            for one in ones:
+                near = others[component[others] != component[one]]
+                near = near[np.minimum(size[near], size[one]) * 100 >= np.maximum(size[near], size[one]) * percent]
+                differ = np.bitwise_count(bitmap[near] ^ bitmap[one]).sum(axis=1, dtype=np.int64)
+                total = size[near] + size[one]
+                near = near[(total - differ) * 100 >= (total + differ) * percent]
+                found.append(np.sort(np.column_stack((np.full(len(near), doc[one]), doc[near])), axis=1))
+        pairs = np.unique(np.concatenate(found), axis=0)
+        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    rows = left.union(right).withColumn("task", F.pmod(F.hash("tile", "i", "j"), F.lit(tasks)))
+    return rows.groupBy("task").applyInArrow(compare, "a long, b long").distinct()
+
+
 def near_copy_groups(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     """Connect documents whose sets of five-word shingles are at least ``percent`` similar.
 
@@ -154,9 +204,10 @@ def near_copy_groups(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     classes = full.groupBy("digest", "size").agg(F.min("doc_id").alias("first")).checkpoint()
     firsts = full.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
 
-    # A set also goes to the tile of the next size band, where larger partners are.
-    band = F.floor(F.log(F.col("size").cast("double")) / F.log(F.lit(100 / percent))).cast("long")
-    places = (firsts.select("doc_id", "tiles", F.explode(F.array(band, band + 1)).alias("band"))
+    # A set whose larger partners may be in the next size band goes there as well.
+    band = lambda size: F.floor(F.log(size) / F.log(F.lit(BAND))).cast("long")
+    bands = F.array_distinct(F.array(band(F.col("size").cast("double")), band(F.col("size") * 100 / percent + 1e-6)))
+    places = (firsts.select("doc_id", "tiles", F.explode(bands).alias("band"))
               .select("doc_id", "band", F.explode("tiles").alias("key"))
               .select("doc_id", F.xxhash64("key", "band").alias("tile")))
     tiles = places.groupBy("tile").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where("head < last")
@@ -165,22 +216,26 @@ def near_copy_groups(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     sets = docs.join(members, "doc_id", "left_semi").mapInArrow(_sets, SETS).checkpoint()
     small = firsts.join(members, "doc_id", "left_semi").select("doc_id", F.struct("size", "bitmap").alias("s")).checkpoint()
 
-    def passing(pairs: DataFrame) -> DataFrame:
-        both = (pairs.join(small.toDF("a", "sa"), "a").join(small.toDF("b", "sb"), "b"))
-        return both.where(_may_link("sa", "sb", percent)).select("a", "b")
+    def linked(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(small.toDF("a", "sa"), "a").join(small.toDF("b", "sb"), "b")
+        return _linked(both.where(_may_link("sa", "sb", percent)).select("a", "b"), sets, percent).checkpoint()
 
-    stars = shared.where("head < doc_id").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = _linked(passing(stars), sets, percent).checkpoint()
+    links = linked(shared.where("head < doc_id").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct())
     labels = component_labels(links)
-
-    labelled = (shared.select("tile", "doc_id").join(labels.withColumnRenamed("id", "doc_id"), "doc_id", "left")
-                .withColumn("component", F.coalesce("component", "doc_id")))
-    split = labelled.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = labelled.join(split.select("tile").checkpoint(), "tile").checkpoint()
-    rest = (open_.toDF("tile", "a", "ca").join(open_.toDF("tile", "b", "cb"), "tile")
-            .where("a < b AND ca <> cb").select("a", "b").distinct()
-            .join(stars, ["a", "b"], "left_anti"))
-    more = _linked(passing(rest), sets, percent).checkpoint()
+    open_ = _open_tiles(shared.select("tile", "doc_id"), labels)
+    for turn in range(STAR_ROUNDS):
+        # Another set of each tile, picked by hash, is compared with those not yet connected to it.
+        heads = (open_.groupBy("tile").agg(F.min_by(F.struct("doc_id", "component"), F.hash("doc_id", "tile", F.lit(turn))).alias("head"))
+                 .checkpoint())
+        stars = open_.join(heads, "tile").where("component <> head.component")
+        more = linked(stars.select(F.least("doc_id", "head.doc_id").alias("a"), F.greatest("doc_id", "head.doc_id").alias("b")).distinct())
+        if more.isEmpty():
+            break
+        links = links.union(more)
+        labels = component_labels(links)
+        open_ = _open_tiles(open_.select("tile", "doc_id"), labels)
+    pairs = _apart_pairs(open_.join(small, "doc_id"), percent)
+    more = linked(pairs)
     if not more.isEmpty():
         labels = component_labels(links.union(more))
 
