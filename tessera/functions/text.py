@@ -59,7 +59,7 @@ def split_words(c: Column | str) -> Column:
     These are the pieces of Spark ML's ``Tokenizer``, as a column expression.
     """
     lowered = F.lower(_as_col(c))
-    stripped = F.regexp_replace(lowered, WHITESPACE_CLASS + "+$", "")
+    stripped = F.regexp_replace(lowered, WHITESPACE_CLASS + r"+\z", "")
     return (F.when(lowered == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(split_whitespace(stripped)))
@@ -78,7 +78,7 @@ def remove_stop_words(tokens: Column | str) -> Column:
 def drop_blank(tokens: Column | str) -> Column:
     """Trim the six white-space characters from each token and drop empty ones."""
     trimmed = F.transform(
-        _as_col(tokens), lambda t: F.regexp_replace(t, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$", ""))
+        _as_col(tokens), lambda t: F.regexp_replace(t, f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+\\z", ""))
     return F.filter(trimmed, lambda t: t != "")
 
 
@@ -104,7 +104,7 @@ def topic_terms(c: Column | str, min_length: int = 4) -> Column:
     punctuation, digits or symbols are dropped, not cleaned."""
     pieces = split_whitespace(F.lower(_as_col(c)))
     return F.filter(pieces, lambda t: (F.length(t) >= min_length)
-                    & t.rlike("^\\p{L}+$") & ~is_stop_word(t))
+                    & t.rlike(r"^\p{L}+\z") & ~is_stop_word(t))
 
 
 def ngrams(tokens: Column | str, n: int = 2) -> Column:

@@ -65,3 +65,10 @@ def test_int32_round_trip(spark):
 def test_drop_blank_trims_and_drops(spark):
     df = spark.createDataFrame([([" a", "", "b\t", "\n", "c"],)], "t array<string>")
     assert df.select(text.drop_blank("t")).first()[0] == ["a", "b", "c"]
+
+
+def test_final_line_separators_count_as_characters(spark):
+    row = spark.createDataFrame([("word\u2028", "a \u2028", "word\u0085")], "a string, b string, c string").select(
+        text.topic_terms("a").alias("a"), text.split_words("b").alias("b"), text.topic_terms("c").alias("c")).first()
+    assert row.a == row.c == []
+    assert row.b == ["a", "\u2028"]
