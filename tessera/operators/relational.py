@@ -132,6 +132,7 @@ def spread_rows(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     than it has cores (a small single-file input gives one task), so per-row CPU
     work such as regular expressions and tokenizing runs everywhere.  Inputs that
     already come in enough partitions, and streams, are returned as they are.
+    Use it on tables as read: asking a join for its partitions would run the join.
     """
     if df.isStreaming:
         return df

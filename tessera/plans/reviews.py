@@ -53,16 +53,18 @@ def labelled_reviews(meta: DataFrame, text: DataFrame) -> tuple[DataFrame, DataF
     return recoded, bad
 
 
+def review_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread_rows(load_table(spark, data_dir, "review_text"))
+
+
 def review_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     meta = load_table(spark, data_dir, "review_meta")
-    text = load_table(spark, data_dir, "review_text")
-    return labelled_reviews(meta, text)[0]
+    return labelled_reviews(meta, review_bodies(spark, data_dir))[0]
 
 
 def review_tokens(reviews: DataFrame) -> DataFrame:
     """Cleaned tokens of every review with a body."""
-    return (spread_rows(reviews.where(F.col("review").isNotNull()))
-            .withColumn("tokens", clean_tokens("review")))
+    return reviews.where(F.col("review").isNotNull()).withColumn("tokens", clean_tokens("review"))
 
 
 def first_tags(lexicon: DataFrame) -> DataFrame:
@@ -131,11 +133,12 @@ def prepare_reviews_df(reviews: DataFrame, lexicon: DataFrame, seed: int = 7) ->
     return shuffled.select("user_id", "prod_id", "date", "label", "tokens", "lemmas")
 
 
-def ingest_reviews_job(spark: SparkSession, meta_tsv: str, text_tsv: str, out_dir: str) -> DataFrame:
+def ingest_reviews_job(spark: SparkSession, meta_tsv: str, text_tsv: str, out_dir: str,
+                       escaped: bool = False) -> DataFrame:
     """Read both tab-separated inputs, join, recode labels and store the labelled
     review table, with unusable joined rows in a quarantine."""
-    meta = read_tsv(spark, meta_tsv, SCHEMAS["review_meta"])
-    text = read_tsv(spark, text_tsv, SCHEMAS["review_text"])
+    meta = read_tsv(spark, meta_tsv, SCHEMAS["review_meta"], escaped)
+    text = read_tsv(spark, text_tsv, SCHEMAS["review_text"], escaped)
     valid, bad = labelled_reviews(meta, text)
     write_quarantine(bad, f"{out_dir}/quarantine",
                      F.when(F.col("review").isNull(), "null review").otherwise("bad label"))
@@ -150,19 +153,19 @@ def review_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_review_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    text = load_table(spark, data_dir, "review_text")
+    text = review_bodies(spark, data_dir)
     return review_tokens(text).select("user_id", "prod_id", "date", "tokens")
 
 
 def lemmatize_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    text = load_table(spark, data_dir, "review_text")
+    text = review_bodies(spark, data_dir)
     lexicon = load_table(spark, data_dir, "word_lexicon")
     return add_lemmas(review_tokens(text), lexicon).select(
         "user_id", "prod_id", "date", "tokens", "word_classes", "lemmas")
 
 
 def review_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
-    text = load_table(spark, data_dir, "review_text")
+    text = review_bodies(spark, data_dir)
     lexicon = load_table(spark, data_dir, "word_lexicon")
     return add_bigrams(add_lemmas(review_tokens(text), lexicon)).select(
         "user_id", "prod_id", "date", "bigrams")
@@ -184,7 +187,7 @@ def split_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_reviews(spark: SparkSession, data_dir: str, fraction: float = 0.1,
                    seed: int = 42) -> DataFrame:
     meta = load_table(spark, data_dir, "review_meta")
-    return bernoulli_sample(meta, fraction, seed).select(
+    return bernoulli_sample(meta, fraction, seed, REVIEW_KEY, ["rating", "label"]).select(
         "user_id", "prod_id", "rating", "label", "date")
 
 
@@ -193,7 +196,7 @@ def review_sentiment_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
     (1) reviews, how many get each score 0..4 and their share of the class's scored
     reviews.  Reviews without sentences have no score and are left out."""
     lexicon = polarity_map(load_table(spark, data_dir, "polarity_lexicon"))
-    scored = (spread_rows(review_rows(spark, data_dir))
+    scored = (review_rows(spark, data_dir)
               .select("label", post_score("review", lexicon).alias("score"))
               .where(F.col("score").isNotNull()))
     counts = scored.groupBy("label", "score").agg(F.count(F.lit(1)).alias("n"))

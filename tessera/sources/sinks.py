@@ -56,3 +56,15 @@ def write_delimited(df: DataFrame, path: str, sep: str, header: bool = False,
      .option("ignoreLeadingWhiteSpace", "false").option("ignoreTrailingWhiteSpace", "false")
      .csv(path))
     return path
+
+
+def write_tsv(df: DataFrame, path: str) -> str:
+    """Tab-separated lines that ``read_tsv`` reads back exactly with ``escaped``: tabs,
+    line ends and backslashes inside values are escaped, and nulls are ``\\N``."""
+    def field(name: str) -> Column:
+        text = F.col(name).cast("string")
+        for char, mark in (("\\", "\\\\"), ("\t", "\\t"), ("\n", "\\n"), ("\r", "\\r")):
+            text = F.replace(text, F.lit(char), F.lit(mark))
+        return F.coalesce(text, F.lit("\\N"))
+    df.select(F.concat_ws("\t", *[field(c) for c in df.columns])).write.mode("errorifexists").text(path)
+    return path
