@@ -22,8 +22,14 @@ def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop lines that ten or more documents share; a document without other text goes."""
-    kept = line_dedup.drop_common_lines(docs)
+    """Drop lines that ten or more different texts share; a document without other text goes.
+
+    Documents of the same lines count once, or a text with ten copies would lose them all.
+    """
+    texts = docs.select(F.array_distinct(line_dedup.line_keys(F.col("text"))).alias("lines")).distinct()
+    references = (texts.select(F.explode("lines").alias("key")).where("key <> 0")
+                  .groupBy("key").agg(F.count("*").alias("n_docs")))
+    kept = line_dedup.drop_common_lines(docs, references=references)
     return kept.where(F.length("text") > 0).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 

@@ -66,3 +66,10 @@ def test_pipeline_keeps_columns_and_ends_in_sequences(spark, small_dir):
         docs = stage(spark, docs, small_dir).checkpoint()
     assert 0 < docs.count()
     assert corpus_pipeline.sequences(spark, docs, small_dir).count() > 0
+
+
+def test_a_text_with_many_copies_outlives_line_dedup(spark, small_dir):
+    rows = [(i, "first line of a copy\nits second line") for i in range(12)] + [(20 + i, f"shared footer\nown line {i}") for i in range(10)]
+    docs = spark.createDataFrame([(*row, 0) for row in rows], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: r.text for r in corpus_pipeline.without_common_lines(spark, docs, small_dir).collect()}
+    assert got == {i: rows[0][1] for i in range(12)} | {20 + i: f"own line {i}" for i in range(10)}
