@@ -15,6 +15,11 @@ from tessera.llm import decontamination, line_dedup, ngram_join, packing, qualit
 from tessera.session import work_dir
 
 
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add row_key, which tells documents apart even if their ids are null or the same."""
+    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the learned quality rules reject."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
@@ -25,24 +30,32 @@ def without_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     """Drop lines that ten or more different texts share; a document without other text goes.
 
     Documents of the same lines count once, or a text with ten copies would lose them all.
+    Of rows with the same id and text one stays.
     """
     texts = docs.select(F.array_distinct(line_dedup.line_keys(F.col("text"))).alias("lines")).distinct()
     references = (texts.select(F.explode("lines").alias("key")).where("key <> 0")
                   .groupBy("key").agg(F.count("*").alias("n_docs")))
     kept = line_dedup.drop_common_lines(docs, references=references)
-    return kept.where(F.length("text") > 0).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    kept = kept.where(F.length("text") > 0).withColumn("n_chars", F.length("text").cast("long"))
+    return kept.select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document of smallest id in each group of near-copies."""
-    groups = ngram_join.near_copy_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    """Keep the document of smallest id in each group of near-copies; one without id only if none has any."""
+    keyed = _keyed(docs)
+    groups = ngram_join.near_copy_groups(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")
+    kept = (groups.select(F.col("doc_id").alias("row_key"), "component_id").join(keyed.select("row_key", "doc_id"), "row_key")
+            .groupBy("component_id").agg(first).select("first.row_key"))
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = decontamination.find_leaks(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    keyed = _keyed(docs)
+    leaks = decontamination.find_leaks(keyed.select(F.col("row_key").alias("doc_id"), "text"),
+                                       spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return keyed.join(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(*docs.columns)
 
 
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 import os
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tessera.llm import decontamination, html_extraction, packing, personal_data, quality_rules
 
@@ -73,3 +75,16 @@ def test_a_text_with_many_copies_outlives_line_dedup(spark, small_dir):
     docs = spark.createDataFrame([(*row, 0) for row in rows], "doc_id long, text string, n_chars long")
     got = {r.doc_id: r.text for r in corpus_pipeline.without_common_lines(spark, docs, small_dir).collect()}
     assert got == {i: rows[0][1] for i in range(12)} | {20 + i: f"own line {i}" for i in range(10)}
+
+
+def test_documents_without_id_and_repeated_rows(spark, small_dir):
+    texts = [" ".join(f"{name}{i}" for i in range(60)) for name in ("red", "blue", "green", "grey")]
+    leak = spark.read.parquet(os.path.join(small_dir, "benchmark.parquet")).where("size(split(text, ' ')) > 20").first().text
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (3, texts[1]), (5, texts[2]), (5, texts[2]), (5, texts[3]), (None, leak)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = {(None, texts[0]), (3, texts[1]), (5, texts[2]), (5, texts[3])}
+    found = corpus_pipeline.one_of_each_group(spark, docs, small_dir).checkpoint()
+    assert Counter(map(tuple, found.collect())) == Counter(kept | {(None, leak)})
+    assert set(map(tuple, corpus_pipeline.without_benchmarks(spark, found, small_dir).collect())) == kept
+    lines = corpus_pipeline.without_common_lines(spark, docs.withColumn("n_chars", F.lit(0)), small_dir)
+    assert Counter((r.doc_id, r.text) for r in lines.collect()) == Counter(set(rows))
