@@ -1,7 +1,7 @@
 """From raw documents to training sequences, in five stages.
 
 Each stage takes (spark, docs, data folder) and returns what it keeps, with the columns of
-``documents``; the last returns packed sequences.  ``run`` writes each stage's result as
+``documents``; the last returns packed sequences with their text.  ``run`` writes each stage's result as
 Parquet below the shared checkpoint folder and reads it again, so a lost executor never
 sets the pipeline back by more than a stage.
 """
@@ -59,8 +59,16 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Pack what is left into training sequences."""
-    return packing.pack_documents(docs)
+    """Pack what is left into training sequences; each piece has its part of the text as UTF-8 ``bytes``."""
+    keyed = _keyed(docs)
+    packed = packing.pack_documents(keyed.select(F.col("row_key").alias("doc_id"), "text"))
+    pieces = packed.select("sequence_id", "capacity", "used", F.posexplode("pieces").alias("place", "piece")).withColumn("row_key", F.col("piece.doc_id"))
+    texts = keyed.select("row_key", "doc_id", F.col("text").cast("binary").alias("text")).dropDuplicates(["row_key"])
+    part = F.substring("text", (F.col("piece.start") + 1).cast("int"), F.col("piece.length").cast("int"))
+    filled = pieces.join(texts, "row_key").select("sequence_id", "capacity", "used", F.struct(
+        "place", "doc_id", "piece.start", "piece.length", part.alias("bytes")).alias("piece"))
+    return (filled.groupBy("sequence_id", "capacity", "used").agg(F.sort_array(F.collect_list("piece")).alias("pieces"))
+            .withColumn("pieces", F.transform("pieces", lambda piece: piece.dropFields("place"))))
 
 
 STAGES = [

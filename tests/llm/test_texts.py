@@ -88,3 +88,15 @@ def test_documents_without_id_and_repeated_rows(spark, small_dir):
     assert set(map(tuple, corpus_pipeline.without_benchmarks(spark, found, small_dir).collect())) == kept
     lines = corpus_pipeline.without_common_lines(spark, docs.withColumn("n_chars", F.lit(0)), small_dir)
     assert Counter((r.doc_id, r.text) for r in lines.collect()) == Counter(set(rows))
+
+
+def test_sequences_hold_their_text(spark, small_dir):
+    rows = [(1, "é" * 10_000), (None, "no id"), (2, "one text"), (2, "another under its id"), (3, None)]
+    found = {}
+    for r in corpus_pipeline.sequences(spark, spark.createDataFrame(rows, "doc_id long, text string"), small_dir).collect():
+        assert r.used == sum(len(p.bytes) for p in r.pieces)
+        for p in r.pieces:
+            assert len(p.bytes) == p.length
+            found.setdefault(p.doc_id, []).append((p.start, bytes(p.bytes)))
+    assert b"".join(part for _, part in sorted(found[1])).decode() == rows[0][1]
+    assert found[None] == [(0, b"no id")] and sorted(found[2]) == [(0, b"another under its id"), (0, b"one text")] and 3 not in found
