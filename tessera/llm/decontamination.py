@@ -7,8 +7,9 @@
    blocks; the index holds every item block with up to two bits changed, so it finds all
    fingerprints within 23 bits (of 24 changes, some block would have at most three; of 23,
    at most two).
-3. What is found is verified: runs that window and item share, weighted by how few items
-   hold them, against all runs of both.
+3. What is found is verified: runs that window and item share against all runs of both,
+   once counted plainly and once weighted by how few items hold them.  The higher share
+   counts, so an item that stands in the benchmark twice is found as surely as any other.
 """
 
 from __future__ import annotations
@@ -101,7 +102,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similarity: float = SIMILA
     shared = F.filter("runs", lambda run: F.map_contains_key("weights", run))
     common = F.aggregate(shared, F.lit(0.0), lambda total, run: total + F.element_at("weights", run))
     found = (near.join(marked.select("doc_id", "at_word", "n_words", "runs"), ["doc_id", "at_word", "n_words"]).join(_bounded(weighted), "item_id")
-             .withColumn("similarity", common / (F.col("total") + F.size("runs") - F.size(shared))))
+             .withColumn("similarity", F.greatest(common / (F.col("total") + F.size("runs") - F.size(shared)),
+                                                  F.size(shared) / (F.size("weights") + F.size("runs") - F.size(shared)))))
     best = F.max_by(F.struct("at_word", "n_words", "similarity"), F.struct("similarity", -F.col("at_word")))
     return found.where(F.col("similarity") >= similarity).groupBy("doc_id", "item_id").agg(best.alias("best")).select("doc_id", "item_id", "best.*")
 

@@ -77,6 +77,17 @@ def test_a_text_with_many_copies_outlives_line_dedup(spark, small_dir):
     assert got == {i: rows[0][1] for i in range(12)} | {20 + i: f"own line {i}" for i in range(10)}
 
 
+def test_near_copies_of_repeated_and_templated_items_are_found(spark):
+    item = [f"item{i}" for i in range(50)]
+    templated = [[f"ask{i}" for i in range(40)] + [f"{name}{i}" for i in range(10)] for name in ("red", "blue", "green")]
+    changed = lambda words, at: " ".join(words[:at] + ["other"] + words[at + 1:])
+    docs = spark.createDataFrame([(1, f"{PROSE} {changed(item, 25)}"), (2, f"{changed(templated[0], 20)} {PROSE}"), (3, PROSE)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate([item, item, *templated])], "item_id long, text string")
+    got = {(r.doc_id, r.item_id): r.similarity for r in decontamination.find_leaks(docs, benchmark).collect()}
+    assert set(got) == {(1, 0), (1, 1), (2, 2)}
+    assert all(abs(similarity - 41 / 51) < 1e-9 for similarity in got.values())
+
+
 def test_documents_without_id_and_repeated_rows(spark, small_dir):
     texts = [" ".join(f"{name}{i}" for i in range(60)) for name in ("red", "blue", "green", "grey")]
     leak = spark.read.parquet(os.path.join(small_dir, "benchmark.parquet")).where("size(split(text, ' ')) > 20").first().text
