@@ -37,27 +37,22 @@ def _let(value: Column, result) -> Column:
 
 def _repeated_words(words: Column) -> Column:
     """How many words lie in runs of three that occur twice or more."""
-    shift = lambda way, x, bits: F.call_function("shift" + way, x, bits)
-    none = F.array().cast("array<bigint>")
-
-    def packed(words, bits):  # a run's hash and place share a number, so sorting brings equal runs together
+    def sorted_runs(words):  # sorting brings equal runs together
         run = lambda i: F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2))
-        places = F.sequence(F.lit(0), F.size(words) - 3)
-        return F.sort_array(F.transform(places, lambda i: shift("left", run(i), bits).bitwiseOR(i.cast("long"))))
+        return F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda i: F.struct(run(i).alias("run"), i.cast("long").alias("place"))))
 
-    def places(runs, bits):
-        run = lambda x: shift("right", x, bits)
-        twice = F.filter(runs, lambda x, i: (run(x) == run(F.get(runs, i + 1))) | ((i > 0) & (run(x) == run(F.get(runs, i - 1)))))
-        return F.sort_array(F.transform(twice, lambda x: x - shift("left", run(x), bits)))
+    def places(runs):
+        run = lambda i: F.get(runs, i)["run"]
+        twice = F.filter(runs, lambda x, i: (x["run"] == run(i + 1)) | ((i > 0) & (x["run"] == run(i - 1))))
+        return F.sort_array(F.transform(twice, lambda x: x["place"]))
 
     def covered(places):
         three = F.lit(3).cast("long")
         steps = F.transform(places, lambda x, i: F.least(three, F.coalesce(F.get(places, i + 1) - x, three)))
         return F.aggregate(steps, F.lit(0).cast("long"), lambda total, x: total + x)
 
-    count = _let(words, lambda w: _let(F.ceil(F.log2(F.size(w) + F.lit(1.0))).cast("int"), lambda bits: _let(
-        F.when(F.size(w) >= 3, packed(w, bits)).otherwise(none), lambda runs: _let(places(runs, bits), covered))))
-    return count
+    none = F.array().cast("array<struct<run: bigint, place: bigint>>")
+    return _let(words, lambda w: _let(F.when(F.size(w) >= 3, sorted_runs(w)).otherwise(none), lambda runs: _let(places(runs), covered)))
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:

@@ -111,3 +111,12 @@ def test_sequences_hold_their_text(spark, small_dir):
             found.setdefault(p.doc_id, []).append((p.start, bytes(p.bytes)))
     assert b"".join(part for _, part in sorted(found[1])).decode() == rows[0][1]
     assert found[None] == [(0, b"no id")] and sorted(found[2]) == [(0, b"another under its id"), (0, b"one text")] and 3 not in found
+
+
+def test_runs_of_a_long_text_are_not_mistaken_for_each_other(spark):
+    # The hashes of the runs "a1142262 b c" and "a9812024 b c" differ only in their highest 18 bits.
+    words = [f"w{i}" for i in range(140_000)]
+    text = " ".join(["a1142262", "b", "c", *words, "a9812024", "b", "c"])
+    docs = spark.createDataFrame([(1, text), (2, f"{text} w7 w8 w9")], "doc_id long, text string")
+    got = {r.doc_id: r.n_repeat_words for r in quality_rules.text_statistics(docs).select("doc_id", "n_repeat_words").collect()}
+    assert got == {1: 0, 2: 6}
