@@ -23,6 +23,7 @@ from tessera.session import ensure_checkpoint_dir
 THRESHOLD = 10
 KEYS_PER_SHARD = 200_000
 FILTER_BYTES = 64 << 20
+FULL = 0.8  # share of a filter's slots that may be taken
 SPACE = " \t\n\x0b\x0c\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SHARDS = "shard int, slots binary"
@@ -128,23 +129,34 @@ def build_filters(references: DataFrame, threshold: int = THRESHOLD) -> DataFram
 
 
 def update_filters(filters: DataFrame, before: DataFrame, after: DataFrame, threshold: int = THRESHOLD) -> DataFrame:
-    """Insert keys whose count has reached the threshold, delete those that fell below it."""
-    shards = filters.count()
+    """Insert keys whose count has reached the threshold, delete those that fell below it.
+
+    A shard whose filter would be more than FULL is built anew, larger, from all its keys.
+    """
+    number = _shard(filters.count())
+    blocked = after.where(F.col("n_docs") >= threshold).select("key", number.alias("shard"))
+    room = F.coalesce(F.octet_length("slots") / 4, F.lit(0))
+    sizes = (filters.join(blocked.groupBy("shard").agg(F.count("*").alias("held")), "shard", "left")
+             .select("shard", (F.coalesce("held", F.lit(0)) > room * FULL).alias("tight")))
     was, now = (F.coalesce(F.col(c), F.lit(0)) >= threshold for c in ("n_before", "n_after"))
     changed = (before.withColumnRenamed("n_docs", "n_before")
                .join(after.withColumnRenamed("n_docs", "n_after"), "key", "full")
-               .where(was != now).select("key", now.alias("blocked"), _shard(shards).alias("shard")))
+               .where(was != now).select("key", number.alias("shard"), now.alias("blocked")))
+    rows = (changed.join(sizes.where("NOT tight"), "shard")
+            .unionByName(blocked.withColumn("blocked", F.lit(True)).join(sizes.where("tight"), "shard")))
 
     def apply(shard: tuple, old: pd.DataFrame, rows: pd.DataFrame) -> pd.DataFrame:
-        held = old["slots"].iloc[0] if len(old) else None
-        keep = CuckooFilter.for_keys(2 * len(rows))
+        held = old["slots"].iloc[0]
+        if len(rows) and rows["tight"].iloc[0]:
+            held = CuckooFilter.for_keys(2 * len(rows)).slots.tobytes()
         if held is not None:
             keep = CuckooFilter(np.frombuffer(held, np.uint32).reshape(-1, 4).copy())
-        keep.delete(rows.loc[~rows["blocked"], "key"].to_numpy())
-        keep.insert(rows.loc[rows["blocked"], "key"].to_numpy())
-        return pd.DataFrame({"shard": [shard[0]], "slots": [keep.slots.tobytes()]})
+            keep.delete(rows.loc[~rows["blocked"], "key"].to_numpy())
+            keep.insert(rows.loc[rows["blocked"], "key"].to_numpy())
+            held = keep.slots.tobytes()
+        return pd.DataFrame({"shard": [shard[0]], "slots": [held]})
 
-    return filters.groupBy("shard").cogroup(changed.groupBy("shard")).applyInPandas(apply, SHARDS)
+    return filters.groupBy("shard").cogroup(rows.groupBy("shard")).applyInPandas(apply, SHARDS)
 
 
 def _blocks(filters: DataFrame, limit: int) -> Iterator[list[int]]:

@@ -34,6 +34,7 @@ BITMAP_WORDS = 32  # of 64 bits
 BAND = 3.0  # the largest size in a band over the least
 STAR_ROUNDS = 3
 SLICE_BYTES = 1 << 20
+SLICE_EDGES = 500_000
 BLOCK = 2000  # sets compared with as many others at a time
 
 FOLD = np.arange(256, dtype=np.uint8)
@@ -130,9 +131,38 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(F.col("shared") * 100 >= (sizes - F.col("shared")) * percent).select("a", "b"))
 
 
-def component_labels(links: DataFrame) -> DataFrame:
-    """The least id reachable from each linked id: id, component."""
-    edges = links.union(links.select("b", "a")).toDF("id", "other").checkpoint()
+def _local_forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace a task's edges by one from each node to the least node they connect it with."""
+    parent: dict[int, int] = {}
+
+    def root(node: int) -> int:
+        while (above := parent.setdefault(node, node)) != node:
+            parent[node] = node = parent[above]
+        return node
+
+    for batch in batches:
+        for a, b in zip(batch.column("a").to_pylist(), batch.column("b").to_pylist()):
+            a, b = root(a), root(b)
+            parent[max(a, b)] = min(a, b)
+    nodes = list(parent)
+    for first in range(0, len(nodes), 100_000):
+        part = nodes[first:first + 100_000]
+        yield pa.RecordBatch.from_pydict({"a": part, "b": [root(node) for node in part]}, pa.schema([("a", pa.int64()), ("b", pa.int64())]))
+
+
+def component_labels(links: DataFrame, slice_edges: int = SLICE_EDGES) -> DataFrame:
+    """The least id reachable from each linked id: id, component.
+
+    Tasks of up to ``slice_edges`` links first connect what they can by themselves.  If that
+    was one task, the result is whole; else rounds of least labels, in which each label also
+    takes that of its own head, join the tasks' parts.
+    """
+    held = links.count()
+    forest = links.coalesce(-(-held // slice_edges) or 1).mapInArrow(_local_forest, "a long, b long").checkpoint()
+    if held <= slice_edges:
+        return forest.toDF("id", "component")
+    forest = forest.where("a <> b")
+    edges = forest.union(forest.select("b", "a")).toDF("id", "other").checkpoint()
     labels = edges.groupBy("id").agg(F.least("id", F.min("other")).alias("component")).checkpoint()
     while True:
         near = edges.join(labels.withColumnRenamed("id", "other"), "other").select("id", "component")
@@ -231,13 +261,12 @@ def near_copy_groups(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
         more = linked(stars.select(F.least("doc_id", "head.doc_id").alias("a"), F.greatest("doc_id", "head.doc_id").alias("b")).distinct())
         if more.isEmpty():
             break
-        links = links.union(more)
-        labels = component_labels(links)
+        labels = component_labels(labels.union(more))  # a label is a link as well
         open_ = _open_tiles(open_.select("tile", "doc_id"), labels)
     pairs = _apart_pairs(open_.join(small, "doc_id"), percent)
     more = linked(pairs)
     if not more.isEmpty():
-        labels = component_labels(links.union(more))
+        labels = component_labels(labels.union(more))
 
     groups = (classes.join(labels.withColumnRenamed("id", "first"), "first", "left")
               .select("digest", "size", F.coalesce("component", "first").alias("component_id")).checkpoint())

@@ -149,7 +149,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
     """Remove every word in a window of ``window`` words that also starts earlier.
 
     Earlier means in a document of smaller id, or before in the same one.  ``docs`` has
-    unique ``doc_id`` and ``text``; other columns are ignored.  A null or empty text has
+    ``doc_id`` and ``text``; other columns are ignored.  Ids are unique but for rows that
+    repeat exactly, which count as one.  A null or empty text has
     no words; a document without an id is kept whole and compared with none.  Returns doc_id,
     n_words, n_removed, kept_text (the words left, one space between) and its SHA-256.
     """
@@ -157,6 +158,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
         raise ValueError("window must be even: a repeat has to hold a block of half its length")
     buckets = repeats.bucket_count(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    if not docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").isEmpty():
+        docs = docs.distinct()
     known = docs.where("doc_id IS NOT NULL")
     sent = known.mapInArrow(_probe(window // 2, buckets), repeats.SENT)
     hits = repeats.exchange(sent, SHORT, _hits(window // 2))

@@ -71,10 +71,19 @@ def test_pipeline_keeps_columns_and_ends_in_sequences(spark, small_dir):
 
 
 def test_a_text_with_many_copies_outlives_line_dedup(spark, small_dir):
-    rows = [(i, "first line of a copy\nits second line") for i in range(12)] + [(20 + i, f"shared footer\nown line {i}") for i in range(10)]
+    rows = [(i, "first line of a copy\nits second line") for i in range(12)] + [(20 + i, f"shared footer\nown line {i} of a text") for i in range(10)]
     docs = spark.createDataFrame([(*row, 0) for row in rows], "doc_id long, text string, n_chars long")
     got = {r.doc_id: r.text for r in corpus_pipeline.without_common_lines(spark, docs, small_dir).collect()}
-    assert got == {i: rows[0][1] for i in range(12)} | {20 + i: f"own line {i}" for i in range(10)}
+    assert got == {i: rows[0][1] for i in range(12)} | {20 + i: f"own line {i} of a text" for i in range(10)}
+
+
+def test_one_of_many_near_copies_stays_whole(spark, small_dir):
+    lines = [" ".join(f"word{i}x{j}" for j in range(9)) for i in range(19)]
+    rows = [(i, "\n".join([*lines, f"last line {i}"]), 0, "x", 5) for i in range(12)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long, row_key string, n_lines int")
+    for stage in (corpus_pipeline.without_common_lines, corpus_pipeline.one_of_each_group):
+        docs = stage(spark, docs, small_dir).checkpoint()
+    assert [tuple(r) for r in docs.collect()] == [(0, rows[0][1], len(rows[0][1]), "x", 5)]
 
 
 def test_near_copies_of_repeated_and_templated_items_are_found(spark):
