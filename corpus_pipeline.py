@@ -16,28 +16,32 @@ from tessera.session import work_dir
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """Add row_key, which tells documents apart even if their ids are null or the same."""
-    return docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    """Each document whole, beside row_key, which tells it apart even if ids are null or the same."""
+    return docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text", F.struct("*").alias("document"))
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the learned quality rules reject."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
-    return quality_rules.judge(docs, labels).where("kept").select(*docs.columns)
+    packed = docs.select("doc_id", "text", F.struct("*").alias("document"))
+    return quality_rules.judge(packed, labels).where("kept").select("document.*")
 
 
 def without_common_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop lines that ten or more different texts share; a document without other text goes.
+    """Drop lines that ten or more documents share, where they come with a text of their own.
 
-    Documents of the same lines count once, or a text with ten copies would lose them all.
-    Of rows with the same id and text one stays.
+    A document that would lose over half of its text is no text with added lines but one of
+    many copies.  It stays whole, so that the next stage can keep one of them; otherwise all
+    copies would lose what they share.  Of rows with the same id and text one stays.
     """
-    texts = docs.select(F.array_distinct(line_dedup.line_keys(F.col("text"))).alias("lines")).distinct()
-    references = (texts.select(F.explode("lines").alias("key")).where("key <> 0")
-                  .groupBy("key").agg(F.count("*").alias("n_docs")))
-    kept = line_dedup.drop_common_lines(docs, references=references)
-    kept = kept.where(F.length("text") > 0).withColumn("n_chars", F.length("text").cast("long"))
-    return kept.select(*docs.columns).dropDuplicates(["doc_id", "text"])
+    extra = [c for c in docs.columns if c not in ("text", "n_chars")]
+    # Inside a struct, no column of the documents can clash with those that the operator adds.
+    packed = docs.select("text", F.struct("text", *extra).alias("document"))
+    stripped = line_dedup.drop_common_lines(packed)
+    whole = F.coalesce(F.col("document.text"), F.lit(""))
+    kept = stripped.select(F.when(F.length("text") * 2 < F.length(whole), whole).otherwise(F.col("text")).alias("text"),
+                           *[F.col("document").getField(c).alias(c) for c in extra]).where(F.length("text") > 0)
+    return kept.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns).dropDuplicates(["doc_id", "text"])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -47,7 +51,7 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("first")
     kept = (groups.select(F.col("doc_id").alias("row_key"), "component_id").join(keyed.select("row_key", "doc_id"), "row_key")
             .groupBy("component_id").agg(first).select("first.row_key"))
-    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
+    return keyed.join(kept, "row_key", "left_semi").dropDuplicates(["row_key"]).select("document.*")
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -55,7 +59,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
     keyed = _keyed(docs)
     leaks = decontamination.find_leaks(keyed.select(F.col("row_key").alias("doc_id"), "text"),
                                        spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return keyed.join(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select(*docs.columns)
+    return keyed.join(leaks.select(F.col("doc_id").alias("row_key")).distinct(), "row_key", "left_anti").select("document.*")
 
 
 def sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
