@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tessera.llm import rolling
-from tessera.session import ensure_checkpoint_dir
+from tessera.session import stored
 
 SHINGLE = 5
 SIMILARITY = 75  # percent
@@ -158,16 +158,16 @@ def component_labels(links: DataFrame, slice_edges: int = SLICE_EDGES) -> DataFr
     takes that of its own head, join the tasks' parts.
     """
     held = links.count()
-    forest = links.coalesce(-(-held // slice_edges) or 1).mapInArrow(_local_forest, "a long, b long").checkpoint()
+    forest = stored(links.coalesce(-(-held // slice_edges) or 1).mapInArrow(_local_forest, "a long, b long"))
     if held <= slice_edges:
         return forest.toDF("id", "component")
     forest = forest.where("a <> b")
-    edges = forest.union(forest.select("b", "a")).toDF("id", "other").checkpoint()
-    labels = edges.groupBy("id").agg(F.least("id", F.min("other")).alias("component")).checkpoint()
+    edges = stored(forest.union(forest.select("b", "a")).toDF("id", "other"))
+    labels = stored(edges.groupBy("id").agg(F.least("id", F.min("other")).alias("component")))
     while True:
         near = edges.join(labels.withColumnRenamed("id", "other"), "other").select("id", "component")
         heads = labels.join(labels.toDF("component", "head"), "component").select("id", F.col("head").alias("component"))
-        after = near.union(heads).groupBy("id").agg(F.min("component").alias("component")).checkpoint()
+        after = stored(near.union(heads).groupBy("id").agg(F.min("component").alias("component")))
         moved = after.join(labels.toDF("id", "before"), "id").where("component < before").limit(1).count()
         labels = after
         if not moved:
@@ -181,7 +181,7 @@ def _open_tiles(places: DataFrame, labels: DataFrame) -> DataFrame:
                 .withColumn("component", F.coalesce("component", "doc_id")))
     split = labelled.groupBy("tile").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                            F.mode("component").alias("main"), F.count("*").alias("held")).where("low < high")
-    return labelled.join(split.select("tile", "main", "held").checkpoint(), "tile").checkpoint()
+    return stored(labelled.join(stored(split.select("tile", "main", "held")), "tile"))
 
 
 def _apart_pairs(places: DataFrame, percent: int) -> DataFrame:
@@ -227,11 +227,10 @@ def near_copy_groups(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     split at white space, A-Z in lower case.  Returns doc_id, n_shingles and component_id,
     the least id reachable by links.  A document without words or id links with nothing.
     """
-    ensure_checkpoint_dir(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sketches = docs.mapInArrow(_sketch, SKETCH).checkpoint()
+    sketches = stored(docs.mapInArrow(_sketch, SKETCH))
     full = sketches.where("size > 0 AND doc_id IS NOT NULL")
-    classes = full.groupBy("digest", "size").agg(F.min("doc_id").alias("first")).checkpoint()
+    classes = stored(full.groupBy("digest", "size").agg(F.min("doc_id").alias("first")))
     firsts = full.join(classes.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
 
     # A set whose larger partners may be in the next size band goes there as well.
@@ -241,22 +240,21 @@ def near_copy_groups(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
               .select("doc_id", "band", F.explode("tiles").alias("key"))
               .select("doc_id", F.xxhash64("key", "band").alias("tile")))
     tiles = places.groupBy("tile").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("last")).where("head < last")
-    shared = places.join(tiles.select("tile", "head").checkpoint(), "tile").checkpoint()
-    members = shared.select("doc_id").distinct().checkpoint()
-    sets = docs.join(members, "doc_id", "left_semi").mapInArrow(_sets, SETS).checkpoint()
-    small = firsts.join(members, "doc_id", "left_semi").select("doc_id", F.struct("size", "bitmap").alias("s")).checkpoint()
+    shared = stored(places.join(stored(tiles.select("tile", "head")), "tile"))
+    members = stored(shared.select("doc_id").distinct())
+    sets = stored(docs.join(members, "doc_id", "left_semi").mapInArrow(_sets, SETS))
+    small = stored(firsts.join(members, "doc_id", "left_semi").select("doc_id", F.struct("size", "bitmap").alias("s")))
 
     def linked(pairs: DataFrame) -> DataFrame:
         both = pairs.join(small.toDF("a", "sa"), "a").join(small.toDF("b", "sb"), "b")
-        return _linked(both.where(_may_link("sa", "sb", percent)).select("a", "b"), sets, percent).checkpoint()
+        return stored(_linked(both.where(_may_link("sa", "sb", percent)).select("a", "b"), sets, percent))
 
     links = linked(shared.where("head < doc_id").select(F.col("head").alias("a"), F.col("doc_id").alias("b")).distinct())
     labels = component_labels(links)
     open_ = _open_tiles(shared.select("tile", "doc_id"), labels)
     for turn in range(STAR_ROUNDS):
         # Another set of each tile, picked by hash, is compared with those not yet connected to it.
-        heads = (open_.groupBy("tile").agg(F.min_by(F.struct("doc_id", "component"), F.hash("doc_id", "tile", F.lit(turn))).alias("head"))
-                 .checkpoint())
+        heads = stored(open_.groupBy("tile").agg(F.min_by(F.struct("doc_id", "component"), F.hash("doc_id", "tile", F.lit(turn))).alias("head")))
         stars = open_.join(heads, "tile").where("component <> head.component")
         more = linked(stars.select(F.least("doc_id", "head.doc_id").alias("a"), F.greatest("doc_id", "head.doc_id").alias("b")).distinct())
         if more.isEmpty():
@@ -268,8 +266,8 @@ def near_copy_groups(docs: DataFrame, percent: int = SIMILARITY) -> DataFrame:
     if not more.isEmpty():
         labels = component_labels(labels.union(more))
 
-    groups = (classes.join(labels.withColumnRenamed("id", "first"), "first", "left")
-              .select("digest", "size", F.coalesce("component", "first").alias("component_id")).checkpoint())
+    groups = stored(classes.join(labels.withColumnRenamed("id", "first"), "first", "left")
+                    .select("digest", "size", F.coalesce("component", "first").alias("component_id")))
     return (sketches.select("doc_id", "size", "digest").join(groups, ["digest", "size"], "left")
             .select("doc_id", F.col("size").alias("n_shingles"),
                     F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")).alias("component_id")))
