@@ -85,6 +85,18 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, name: str = "state") -> DataFrame:
+    """Write a table below the checkpoint root and read it again, to cut its lineage.
+
+    Unlike a checkpoint, which keeps the size that was estimated for its plan, the table has
+    the size of its files.  Estimates of joins multiply, so in a loop of joins they would
+    grow until planning takes longer than the work.
+    """
+    folder = work_dir(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 ROWS_PER_SHUFFLE_PARTITION = 2_000_000
 
 
