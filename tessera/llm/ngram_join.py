@@ -151,14 +151,14 @@ def _local_forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def component_labels(links: DataFrame, slice_edges: int = SLICE_EDGES) -> DataFrame:
-    """The least id reachable from each linked id: id, component.
+    """The least id reachable from each linked id: id, component.  ``links`` has two columns of ids.
 
     Tasks of up to ``slice_edges`` links first connect what they can by themselves.  If that
     was one task, the result is whole; else rounds of least labels, in which each label also
     takes that of its own head, join the tasks' parts.
     """
     held = links.count()
-    forest = stored(links.coalesce(-(-held // slice_edges) or 1).mapInArrow(_local_forest, "a long, b long"))
+    forest = stored(links.toDF("a", "b").coalesce(-(-held // slice_edges) or 1).mapInArrow(_local_forest, "a long, b long"))
     if held <= slice_edges:
         return forest.toDF("id", "component")
     forest = forest.where("a <> b")

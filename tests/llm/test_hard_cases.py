@@ -57,4 +57,6 @@ def test_components_of_links_in_one_slice_and_in_many(spark):
     want = {i: (i - 1) // 60 * 60 + 1 for i in range(1, 301)} | {900: 700, 800: 700, 700: 700}
     for size in (500_000, 50):
         assert dict(map(tuple, ngram_join.component_labels(df, size).collect())) == want
+    labels = ngram_join.component_labels(df)
+    assert dict(map(tuple, ngram_join.component_labels(labels.union(spark.createDataFrame([(900, 1)], "a long, b long"))).collect()))[900] == 1
     assert ngram_join.component_labels(df.limit(0)).count() == 0
