@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml.clustering import LDA
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import SparseVector, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,9 @@ from tessera.sources.files import read_documents
 from tessera.sources.sinks import write_lines, write_table
 from tessera.sources.tables import load_table
 
+# A line of its own; only a line feed ends a line.
+HEADING = r"(?md)^[ \t\x0B\f\r]*CHAPTER [0-9]+[ \t\x0B\f\r]*$"
+
 
 def book_tokens(books: DataFrame, text: str = "text") -> DataFrame:
     """Topic tokens of every book, in text order."""
@@ -79,6 +83,11 @@ def fit_topics(vectors: DataFrame, vocab: DataFrame, k: int = 5, max_iter: int =
     topics = model.describeTopics(terms_per_topic).persist(StorageLevel.MEMORY_AND_DISK)
     topics.count()
     kept.unpersist()
+    return heaviest_terms(topics, vocab)
+
+
+def heaviest_terms(topics: DataFrame, vocab: DataFrame) -> DataFrame:
+    """A model's described topics as ``(topic, rank, term, weight)``."""
     exploded = topics.select(
         F.col("topic").cast("int").alias("topic"),
         F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("pos", "tw"))
@@ -88,6 +97,42 @@ def fit_topics(vectors: DataFrame, vocab: DataFrame, k: int = 5, max_iter: int =
                     F.col("tw.termWeights").alias("weight")))
 
 
+def chapters(books: DataFrame) -> DataFrame:
+    """Books cut at their chapter headings: ``(book_id, chapter, text)``, numbered from 1.
+
+    A heading is a line of ``CHAPTER`` and a number.  Text before the first one is left out; a
+    book without headings is one chapter.
+    """
+    parts = F.split("text", HEADING, -1)
+    sections = F.when(F.size(parts) > 1, F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(1)))).otherwise(parts)
+    return (spread_rows(books).select("book_id", F.posexplode(sections).alias("place", "text"))
+            .select("book_id", (F.col("place") + 1).cast("int").alias("chapter"), "text"))
+
+
+def mix_chapter_topics(books: DataFrame, out_dir: str, k: int = 5, max_iter: int = 10, seed: int = 1) -> DataFrame:
+    """Fit ``k`` topics on the chapters of all books and give each chapter its mixture.
+
+    Writes each topic's ten heaviest terms with weights to ``out_dir/report``.  In a chapter
+    without vocabulary terms all topics are equally likely.
+    """
+    spark = books.sparkSession
+    ensure_checkpoint_dir(spark)
+    key = F.concat_ws("/", "book_id", "chapter").alias("chapter_key")
+    tokens = spark.read.parquet(write_table(
+        chapters(books).select("book_id", "chapter", key, topic_terms("text").alias("tokens")), f"{out_dir}/tokens"))
+    vocab = spark.read.parquet(write_table(vocabulary(term_counts(tokens)), f"{out_dir}/vocabulary"))
+    vectors = spark.read.parquet(write_table(count_vectors(tokens, vocab, "chapter_key"), f"{out_dir}/vectors"))
+    mixture = F.array_repeat(F.lit(1.0 / k), k)
+    if not vocab.isEmpty():
+        model = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", subsamplingRate=1.0, featuresCol="features").fit(vectors)
+        write_lines(topic_report_lines(heaviest_terms(model.describeTopics(10), vocab)), f"{out_dir}/report", order_cols=["topic", "rank"])
+        vectors = model.transform(vectors)
+        found = vector_to_array("topicDistribution")
+        mixture = F.when(F.aggregate(found, F.lit(0.0), lambda total, x: total + x) > 0, found).otherwise(mixture)
+    return (tokens.join(vectors.select("chapter_key", mixture.alias("topic_distribution")), "chapter_key")
+            .select("book_id", "chapter", F.size("tokens").cast("bigint").alias("n_tokens"), "topic_distribution"))
+
+
 def topic_report_lines(topics: DataFrame) -> DataFrame:
     """``TOPIC: n`` headers followed by ``term<TAB>weight`` lines."""
     heads = topics.select("topic").distinct().select(
@@ -143,6 +188,11 @@ def discover_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_topics(count_vectors(tokens, vocab), vocab)
 
 
+def chapter_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each chapter of each book draws on five topics."""
+    return mix_chapter_topics(load_table(spark, data_dir, "books"), work_dir(spark, "chapter_topics"))
+
+
 _TOKENS_SQL = """
 toks AS (SELECT book_id, unnest(list_filter(string_split_regex(lower(text), '[ \\t\\n\\r\\f\\x0B]'),
            lambda t: length(t) > 3 AND regexp_full_match(t, '\\p{L}+') AND NOT list_contains(@STOP@, t))) AS term
