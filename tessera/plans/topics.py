@@ -48,9 +48,13 @@ def vocabulary(counts: DataFrame, drop_top: int = 20) -> DataFrame:
 
 def count_rows(tokens: DataFrame, vocab: DataFrame, doc: str = "book_id") -> DataFrame:
     """``(doc, term, n)`` for every vocabulary term occurring in a document."""
-    return (tokens.select(doc, F.explode("tokens").alias("term"))
-            .join(vocab.select("term"), "term")
-            .groupBy(doc, "term").agg(F.count(F.lit(1)).alias("n")))
+    return _numbered_counts(tokens, vocab, doc).drop("term_id")
+
+
+def _numbered_counts(tokens: DataFrame, vocab: DataFrame, doc: str) -> DataFrame:
+    """Terms are counted where their documents lie; only the counts meet the vocabulary."""
+    counts = tokens.select(doc, F.explode("tokens").alias("term")).groupBy(doc, "term").agg(F.count(F.lit(1)).alias("n"))
+    return counts.join(vocab.select("term", "term_id"), "term").select(doc, "term", "n", "term_id")
 
 
 @F.udf(VectorUDT())
@@ -63,8 +67,7 @@ def count_vectors(tokens: DataFrame, vocab: DataFrame, doc: str = "book_id") ->
     """One sparse count vector per document over the vocabulary; documents
     without vocabulary terms get an empty vector."""
     size = vocab.count()
-    rows = count_rows(tokens, vocab, doc).join(vocab.select("term", "term_id"), "term")
-    per_doc = rows.groupBy(doc).agg(F.collect_list("term_id").alias("ids"),
+    per_doc = _numbered_counts(tokens, vocab, doc).groupBy(doc).agg(F.collect_list("term_id").alias("ids"),
                                     F.collect_list("n").alias("counts"))
     return (tokens.select(doc).join(per_doc, doc, "left")
             .select(doc, _sparse_vector(F.lit(size), "ids", "counts").alias("features")))
