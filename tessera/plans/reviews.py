@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.lexicon import collect_lexicon
+from tessera.functions.lexicon import gather_lexicon
 from tessera.functions.duckdb_text import clean_tokens_sql, sentence_scores_sql
 from tessera.functions.text import clean_tokens, ngrams
 from tessera.operators.metrics import confusion_counts, hard_prediction_metrics, score_curve_areas
@@ -29,6 +29,9 @@ REVIEW_COLUMNS = ["user_id", "prod_id", "date", "rating", "label", "review"]
 # Word class of a Penn-style tag, by the tag's first letter; anything else is a noun.
 WORD_CLASS_BY_TAG_INITIAL = {"J": "adjective", "N": "noun", "V": "verb", "R": "adverb"}
 
+# Word lexicons up to this size go to every executor whole; larger ones are joined.
+SHIPPED_ENTRIES = 100_000
+
 
 def join_reviews(meta: DataFrame, text: DataFrame) -> DataFrame:
     """Inner join on reviewer, product and exact date text; repeated keys multiply
@@ -77,16 +80,36 @@ def word_class_of(tag: str | None) -> str:
     return WORD_CLASS_BY_TAG_INITIAL.get(tag[:1], "noun") if tag else "noun"
 
 
-def add_lemmas(df: DataFrame, lexicon: DataFrame, tokens: str = "tokens") -> DataFrame:
+def _lemmas_by_join(df: DataFrame, entries: DataFrame, tokens: str) -> DataFrame:
+    """``add_lemmas`` for a lexicon of any size: each different token list is looked up by a join."""
+    initials = F.create_map(*(F.lit(x) for pair in WORD_CLASS_BY_TAG_INITIAL.items() for x in pair))
+    known = entries.select(F.col("token").alias("_token"), "lemma",
+                           F.coalesce(F.try_element_at(initials, F.substring("tag", 1, 1)), F.lit("noun")).alias("class"))
+    lists = df.select(F.col(tokens).alias("_list")).distinct()
+    found = (lists.select("_list", F.posexplode("_list").alias("_at", "_token")).join(known, "_token", "left")
+             .groupBy("_list").agg(F.sort_array(F.collect_list(F.struct(
+                 "_at", F.coalesce("class", F.lit("noun")).alias("class"),
+                 F.when(F.col("class").isNull(), F.col("_token")).otherwise(F.col("lemma")).alias("lemma")))).alias("_lex")))
+    empty = F.when(F.col(tokens).isNotNull(), F.array().cast("array<string>"))
+    return (df.join(found, F.col(tokens) == F.col("_list"), "left")
+            .withColumn("word_classes", F.coalesce("_lex.class", empty))
+            .withColumn("lemmas", F.coalesce("_lex.lemma", empty)).drop("_list", "_lex"))
+
+
+def add_lemmas(df: DataFrame, lexicon: DataFrame, tokens: str = "tokens",
+               shipped_entries: int = SHIPPED_ENTRIES) -> DataFrame:
     """Add ``word_classes`` and ``lemmas`` for a token array, in token order.
 
     A token's word class comes from its smallest tag's initial (J adjective,
     N noun, V verb, R adverb, anything else or no tag noun); its lemma is that
-    lexicon row's lemma, or the token itself.  The lexicon is a small table with
-    a checked size, shipped once to every executor as a hash table; tokens are
-    looked up in Arrow batches inside each task, with no shuffle.
+    lexicon row's lemma, or the token itself.  A lexicon of at most ``shipped_entries``
+    tokens goes once to every executor as a hash table, and tokens are looked up in Arrow
+    batches inside each task, with no shuffle.  A larger one is joined.
     """
-    table = collect_lexicon(first_tags(lexicon), "token", ["tag", "lemma"])
+    entries = first_tags(lexicon)
+    table = gather_lexicon(entries, "token", ["tag", "lemma"], shipped_entries)
+    if table is None:
+        return _lemmas_by_join(df, entries, tokens)
     shared = df.sparkSession.sparkContext.broadcast(
         {tok: (word_class_of(tag), lemma) for tok, (tag, lemma) in table.items()})
 

@@ -94,3 +94,19 @@ def test_split_does_not_depend_on_partitioning(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert a == b
+
+
+def test_joined_lexicon_gives_the_same_lemmas(spark):
+    rows = [(1, ["ran", "home", "ran"]), (2, []), (3, None), (4, ["quickly", "xyz"]), (4, ["quickly", "xyz"])]
+    df = spark.createDataFrame(rows, "id long, tokens array<string>")
+    lexicon = spark.createDataFrame([("ran", "VBD", "run"), ("home", "NN", None), ("home", "RB", "home"), ("quickly", "RB", "quick"),
+                                     (None, "NN", "nothing"), ("odd", None, "odd")], "token string, tag string, lemma string")
+    shipped, joined = (sorted(map(str, reviews.add_lemmas(df, lexicon, shipped_entries=n).collect())) for n in (100, 1))
+    assert joined == shipped and "run" in joined[0]
+
+
+def test_lexicon_above_the_shipped_size(spark):
+    lexicon = spark.range(120_000).selectExpr("concat('word', id) AS token", "'VB' AS tag", "concat('lemma', id) AS lemma")
+    df = spark.createDataFrame([(["word119999", "other"],)], "tokens array<string>")
+    got = reviews.add_lemmas(df, lexicon).first()
+    assert got.lemmas == ["lemma119999", "other"] and got.word_classes == ["verb", "noun"]

@@ -52,6 +52,13 @@ def test_sentence_scores(spark):
     assert [r["p"] for r in got] == [3, 0, 1, None]
 
 
+def test_polarities_of_a_large_lexicon(spark):
+    from tessera.plans.sentiment import polarity_map
+    words = spark.range(150_000).selectExpr("concat('word', id) AS word", "CAST(id % 3 AS INT) - 1 AS polarity")
+    posts = spark.createDataFrame([("word149999 word2",), ("word3. word4 word150000",)], "text string")
+    assert [r[0] for r in posts.select(sentence_scores("text", polarity_map(words))).collect()] == [[4], [1, 2]]
+
+
 def test_int32_round_trip(spark):
     df = spark.createDataFrame([(3,), (0,), (-2,), (70000,)], "x int")
     rows = df.select(binary.int32_to_bytes("x").alias("b")).select(
