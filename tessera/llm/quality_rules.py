@@ -145,8 +145,9 @@ def learn_rules(docs: DataFrame, labels: DataFrame, labelled_rows: int = LABELLE
     rows = text_statistics(known).select("doc_id", "bad", base_failed().alias("failed"),
                                          *(m.alias(name) for name, m in _measures().items())).checkpoint().where("NOT failed")
     shares = F.array(*(F.lit(i / CUTS) for i in range(CUTS + 1)))
-    cuts = {name: _between(sorted(set(values or ()))) for name, values in
-            rows.agg(*(F.percentile_approx(name, shares, 10_000).alias(name) for name in RATIOS)).first().asDict().items()}
+    # Quantiles of each class by itself, so that a few bad documents have cuts of their own.
+    found = rows.groupBy("bad").agg(*(F.percentile_approx(name, shares, 10_000).alias(name) for name in RATIOS)).collect()
+    cuts = {name: _between(sorted({value for row in found for value in row[name]})) for name in RATIOS}
     step = lambda name: sum(((F.col(name) > cut).cast("int") for cut in cuts[name]), F.lit(0))
     rows = (rows.select("bad", (F.pmod(F.xxhash64("doc_id"), F.lit(3)) > 0).alias("grow"), *(step(name).alias(name) for name in RATIOS))
             .groupBy("bad", "grow", *RATIOS).agg(F.count("*").alias("n")).coalesce(1).checkpoint())

@@ -21,6 +21,14 @@ def test_statistics_and_learned_rules(spark):
     assert (got[900].n_words, got[900].word_chars, got[900].kept) == (0, 0, False)
 
 
+def test_rules_are_learned_from_few_bad_documents(spark):
+    words = PROSE.split()
+    rows = [(i, " ".join(w + "#" * (i % 20 == 0 and k % (i // 20 % 4 + 1) == 0) for k, w in enumerate(words)) + f" n{i}") for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 20 > 0)) for i in range(600)], "doc_id long, quality int")
+    assert {r.doc_id for r in quality_rules.judge(docs, labels).where("NOT kept").collect()} == set(range(0, 600, 20))
+
+
 def test_leaks_are_found_in_place(spark):
     item = " ".join(f"Item{i}" for i in range(30))
     near = item.replace("Item29", "other")
