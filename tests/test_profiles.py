@@ -32,6 +32,15 @@ def test_nearest_vectors_equal_all_pairs(spark, monkeypatch):
             assert found[i] == pytest.approx(sorted((s for j in docs if j != i and (s := score(i, j)) > 0), reverse=True)[:4])
 
 
+def test_no_table_of_pairs_is_kept(spark, monkeypatch):
+    # All texts share a word, so that every pair has a score.
+    entries = spark.range(400).selectExpr("id", "explode(array('shared', concat('own', id % 300))) AS term", "1.0D AS weight")
+    kept, stored = [], similarity.stored
+    monkeypatch.setattr(similarity, "stored", lambda df, *name: kept.append(stored(df, *name)) or kept[-1])
+    assert similarity.nearest_vectors(entries, 3).count() == 1200
+    assert max(df.count() for df in kept) <= 800
+
+
 def test_reviewer_profiles(spark):
     # Reviews made up for the test.
     meta = [(1, 7, 5, 1, "d1"), (1, 7, 5, 1, "d1"), (1, 8, 1, -1, "d1"), (1, 9, None, 1, None), (2, 7, 2, 1, "d2"), (3, 7, None, None, None), (2, 7, 4, 1, "d3")]
