@@ -81,6 +81,14 @@ def test_suggestions(spark):
         assert sorted(map(tuple, found)) == [(a, i + 1, c, -n) for a in sorted(want) for i, (n, c) in enumerate(want[a])]
 
 
+def test_paths_of_suggestions_are_not_joined(spark, capsys):
+    # 60 accounts follow one that follows 60 others: 3,600 paths.
+    found = suggest_neighbours(frame(spark, [(i, 0) for i in range(1, 61)] + [(0, i) for i in range(101, 161)]))
+    assert sorted(map(tuple, found.collect())) == [(i, r, 100 + r, 1) for i in range(1, 61) for r in range(1, 11)]
+    found.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_split_hubs_change_no_result(spark):
     draw = random.Random(11)
     pairs = [(draw.randrange(60), draw.randrange(60) if draw.random() < 0.5 else 4) for _ in range(300)] + [(4, i) for i in range(50)]
