@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.text import clean_tokens
 from tessera.operators.hubs import find_hubs, hub_join
-from tessera.operators.relational import running_totals, spread_rows
+from tessera.operators.relational import running_totals
 from tessera.sources.tables import load_table
 
 
@@ -16,10 +16,11 @@ def text_similarity(reviews: DataFrame) -> DataFrame:
 
     Texts are vectors of token counts; those without tokens are left out, and users with fewer than two have
     no row.  The squared length of the sum of n unit vectors is n plus twice the sum of
-    all pairs' similarities, so no pair is ever formed.
+    all pairs' similarities, so no pair is ever formed.  Where ``reviews`` are partitioned by reviewer,
+    product and date, tokens are counted and weighted where they are.
     """
     text = ["user_id", "prod_id", "date", "text_key"]
-    counts = (spread_rows(reviews).withColumn("text_key", F.md5("review"))
+    counts = (reviews.withColumn("text_key", F.md5("review"))
               .select(*text, F.explode(clean_tokens("review")).alias("token"))
               .groupBy(*text, "token").agg(F.count("*").alias("n")))
     length = F.sqrt(F.sum(F.col("n") * F.col("n")).over(Window.partitionBy(*text)))
@@ -49,7 +50,8 @@ def profile_reviewers(meta: DataFrame, texts: DataFrame) -> DataFrame:
     ratings = compared.groupBy("user_id").agg(
         share(F.col("rating") >= 4).alias("positive_share"), share(F.col("rating") <= 2).alias("negative_share"),
         F.avg(F.abs(F.col("rating") - F.col("mean"))).alias("rating_deviation"))
-    alike = text_similarity(texts.select("user_id", "prod_id", "date", "review").distinct())
+    texts = texts.select("user_id", "prod_id", "date", "review").repartition("user_id", "prod_id", "date").distinct()
+    alike = text_similarity(texts)
     return (days.join(ratings, "user_id", "left").join(alike, "user_id", "left")
             .select("user_id", "reviews", "busiest_day", "positive_share", "negative_share", "rating_deviation", "text_similarity"))
 

@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from tessera.operators import similarity
-from tessera.plans.reviewers import distort_ratings, profile_reviewers
+from tessera.plans.reviewers import distort_ratings, profile_reviewers, text_similarity
 
 
 def test_nearest_vectors_equal_all_pairs(spark, monkeypatch):
@@ -63,3 +63,10 @@ def test_rating_distortion(spark):
     rows = [(1, 5, -1), (1, 5, -1), (1, 2, 1), (2, 3, 1), (3, 4, 1), (3, 4, 1), (4, 5, -1), (5, None, 1), (6, 3, None)]
     got = {r.prod_id: tuple(r)[1:] for r in distort_ratings(spark.createDataFrame(rows, "prod_id long, rating int, label int")).collect()}
     assert got == {1: (3, 2, 4.0, 2.0, 2.0, 2, 3), 2: (1, 0, 3.0, 3.0, 0.0, 4, 2), 3: (2, 0, 4.0, 4.0, 0.0, 2, 1), 4: (1, 1, 5.0, None, None, 1, None)}
+
+
+def test_tokens_are_counted_where_their_texts_are(spark, capsys):
+    texts = spark.createDataFrame([(1, 7, "d1", "good food")], "user_id long, prod_id long, date string, review string")
+    text_similarity(texts.repartition("user_id", "prod_id", "date")).explain()
+    moved = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert moved and not any("text_key" in line for line in moved)
