@@ -86,7 +86,10 @@ def test_paths_of_suggestions_are_not_joined(spark, capsys):
     found = suggest_neighbours(frame(spark, [(i, 0) for i in range(1, 61)] + [(0, i) for i in range(101, 161)]))
     assert sorted(map(tuple, found.collect())) == [(i, r, 100 + r, 1) for i in range(1, 61) for r in range(1, 11)]
     found.explain()
-    assert "Join" not in capsys.readouterr().out
+    plan = capsys.readouterr().out
+    assert "Join" not in plan
+    # Only suggestions are shuffled, not a copy of the accounts for each block.
+    assert plan.split("Initial Plan")[-1].count("Exchange hashpartitioning") == 1
 
 
 def test_split_hubs_change_no_result(spark):
